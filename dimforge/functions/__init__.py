@@ -2,7 +2,7 @@
 
 from dimforge.functions.columns import (
     CANONICAL_STATUSES,
-    EPOCH_NTZ,
+    epoch_ntz,
     clean_status,
     from_epoch_ms,
     hours_between_ms,
@@ -14,7 +14,7 @@ from dimforge.functions.columns import (
 
 __all__ = [
     "CANONICAL_STATUSES",
-    "EPOCH_NTZ",
+    "epoch_ntz",
     "clean_status",
     "from_epoch_ms",
     "hours_between_ms",

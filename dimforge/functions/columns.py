@@ -9,9 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Zone-less Unix epoch. Casting a string to TIMESTAMP_NTZ does not consult the
-# session time zone, so everything derived from it is zone independent.
-EPOCH_NTZ: Column = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+def epoch_ntz() -> Column:
+    """Zone-less Unix epoch.
+
+    Casting a string to TIMESTAMP_NTZ does not consult the session time zone,
+    so everything derived from it is zone independent.
+    """
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
 
 # Package statuses in their canonical spelling, in lifecycle order.
 CANONICAL_STATUSES = (
@@ -35,7 +41,7 @@ def _col(c: Column | str) -> Column:
 
 def from_epoch_ms(c: Column | str) -> Column:
     """Epoch milliseconds as a zone-less UTC wall-clock timestamp; 0 gives 1970-01-01."""
-    return F.timestamp_add("MILLISECOND", _col(c), EPOCH_NTZ)
+    return F.timestamp_add("MILLISECOND", _col(c), epoch_ntz())
 
 
 def to_day(c: Column | str) -> Column:
