@@ -37,6 +37,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dimforge import schemas
 from dimforge.operators import merge
@@ -226,20 +227,24 @@ def write_staging(
         F.to_json(F.struct(*[c for c in docs.columns if c not in (BATCH,)])).alias("document"),
     )
     quarantine.write.mode("overwrite").partitionBy(BATCH).parquet(f"{stage_root}/Quarantine")
+    schemas_written = {"Quarantine": quarantine.schema}
     out = {}
     for name, df in stage_documents(docs, compat=compat).items():
         if names is not None and name not in names:
             continue
         path = f"{stage_root}/{name}"
         df.write.mode("overwrite").partitionBy(BATCH).parquet(path)
-        out[name] = read_staging(spark, path)
-    out["Quarantine"] = read_staging(spark, f"{stage_root}/Quarantine")
+        out[name] = read_staging(spark, path, df.schema)
+    out["Quarantine"] = read_staging(spark, f"{stage_root}/Quarantine", schemas_written["Quarantine"])
     return out
 
 
-def read_staging(spark: SparkSession, path: str) -> DataFrame:
-    """A written staging table with ``batch_id`` first and typed as bigint."""
-    df = spark.read.parquet(path)
+def read_staging(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A written staging table with ``batch_id`` first, read with the schema it was written with.
+
+    The explicit schema also covers a table that staged no rows at all.
+    """
+    df = spark.read.schema(schema).parquet(path)
     rest = [c for c in df.columns if c != BATCH]
     return df.select(F.col(BATCH).cast("bigint").alias(BATCH), *rest)
 
