@@ -226,19 +226,29 @@ def write_staging(
         F.array_join("violations", ",").alias("reason"),
         F.to_json(F.struct(*[c for c in docs.columns if c not in (BATCH,)])).alias("document"),
     )
-    quarantine.write.mode("overwrite").partitionBy(BATCH).parquet(f"{stage_root}/Quarantine")
+    by_batch(quarantine).write.mode("overwrite").partitionBy(BATCH).parquet(f"{stage_root}/Quarantine")
     schemas_written = {"Quarantine": quarantine.schema}
     out = {}
     for name, df in stage_documents(docs, compat=compat).items():
         if names is not None and name not in names:
             continue
         path = f"{stage_root}/{name}"
-        df.write.mode("overwrite").partitionBy(BATCH).parquet(path)
+        by_batch(df).write.mode("overwrite").partitionBy(BATCH).parquet(path)
         out[name] = read_staging(spark, path, df.schema)
     out["Quarantine"] = read_staging(spark, f"{stage_root}/Quarantine", schemas_written["Quarantine"])
     return out
 
 
+def by_batch(df: DataFrame) -> DataFrame:
+    """Range-partition rows by (batch, first key column) before a write partitioned by batch.
+
+    Each task then writes one or a few batch folders, many tasks write at
+    once, and a large batch is split over several tasks instead of one.
+    """
+    key = next(c for c in df.columns if c not in (BATCH, SOURCE_VERSION))
+    return df.repartitionByRange(F.col(BATCH), F.col(key))
+
+
 def read_staging(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A written staging table with ``batch_id`` first, read with the schema it was written with.
 
