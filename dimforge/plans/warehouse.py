@@ -180,13 +180,15 @@ WAREHOUSE_TABLES = [CUSTOMERS, PRODUCT, ORDERS, ADDRESSES, SHIPMENTS, PACKAGE_HI
 # Staging
 
 
-def stage_documents(docs: DataFrame, compat: bool = False) -> dict[str, DataFrame]:
+def stage_documents(docs: DataFrame, compat: bool = False, validated: bool = False) -> dict[str, DataFrame]:
     """Stage valid documents into the seven staging tables, keeping ``batch_id``.
 
     Rows also carry the source document's modification time, which loads use
-    to choose among several source rows of one key.
+    to choose among several source rows of one key. ``validated`` says the
+    documents were already checked, so the container checks are skipped.
     """
-    valid = valid_documents(docs).withColumn(SOURCE_VERSION, F.col("lastModifiedDate"))
+    valid = docs if validated else valid_documents(docs)
+    valid = valid.withColumn(SOURCE_VERSION, F.col("lastModifiedDate"))
     staged = {}
     for name, fn in STAGING_TABLES.items():
         if name == "Shipment":
@@ -217,7 +219,6 @@ def write_staging(
     always written). Returns the written tables read back, which cuts the
     lineage to the documents.
     """
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     quarantine = rejected_documents(docs).select(
         BATCH,
         "id",
@@ -226,19 +227,28 @@ def write_staging(
         F.array_join("violations", ",").alias("reason"),
         F.to_json(F.struct(*[c for c in docs.columns if c not in (BATCH,)])).alias("document"),
     )
-    by_batch(quarantine).write.mode("overwrite").partitionBy(BATCH).parquet(f"{stage_root}/Quarantine")
-    schemas_written = {"Quarantine": quarantine.schema}
+    _write_by_batch(quarantine, f"{stage_root}/Quarantine")
+    # Valid documents are written once; every staging table then reads only
+    # the columns it needs instead of re-reading and re-checking whole documents.
+    valid = valid_documents(docs)
+    _write_by_batch(valid, f"{stage_root}/_documents")
+    valid = read_staging(spark, f"{stage_root}/_documents", valid.schema)
     out = {}
-    for name, df in stage_documents(docs, compat=compat).items():
+    for name, df in stage_documents(valid, compat=compat, validated=True).items():
         if names is not None and name not in names:
             continue
         path = f"{stage_root}/{name}"
-        by_batch(df).write.mode("overwrite").partitionBy(BATCH).parquet(path)
+        _write_by_batch(df, path)
         out[name] = read_staging(spark, path, df.schema)
-    out["Quarantine"] = read_staging(spark, f"{stage_root}/Quarantine", schemas_written["Quarantine"])
+    out["Quarantine"] = read_staging(spark, f"{stage_root}/Quarantine", quarantine.schema)
     return out
 
 
+def _write_by_batch(df: DataFrame, path: str) -> None:
+    """Write partitioned by batch, replacing only the batches present in ``df``."""
+    by_batch(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path)
+
+
 def by_batch(df: DataFrame) -> DataFrame:
     """Range-partition rows by (batch, first key column) before a write partitioned by batch.
 
