@@ -329,16 +329,26 @@ def load_table(
     if not pending_ids:
         return TableRun(spec, None, None)
     lo, hi = pending_ids[0], pending_ids[-1]
-    source = load_source(spec, staged.where(F.col(BATCH).between(lo, hi)))
-    target = store.read(spec.name) if manifest else None
-    batches = spark.createDataFrame([(b,) for b in pending_ids], f"{BATCH} bigint")
-    prior = manifest.rows if manifest else 0
-    report = rows_after_each_batch(spec, target, source, batches, prior)
-    if manifest is not None and source.isEmpty():
-        outcome = advance(store, spec.name, hi)
-    else:
-        outcome = store.publish(spec.name, next_state(spec, target, source), last_batch_id=hi)
-    return TableRun(spec, outcome, report)
+    try:
+        source = load_source(spec, staged.where(F.col(BATCH).between(lo, hi)))
+        target = store.read(spec.name) if manifest else None
+        batches = spark.createDataFrame([(b,) for b in pending_ids], f"{BATCH} bigint")
+        prior = manifest.rows if manifest else 0
+        report = rows_after_each_batch(spec, target, source, batches, prior)
+        if manifest is not None and source.isEmpty():
+            outcome = advance(store, spec.name, hi)
+        else:
+            outcome = store.publish(spec.name, next_state(spec, target, source), last_batch_id=hi)
+    except Exception as exc:  # planning failed: the table keeps its previous state
+        outcome = PublishOutcome(
+            spec.name,
+            "failed",
+            manifest.rows if manifest else 0,
+            last,
+            error=str(exc).splitlines()[0][:500],
+        )
+        return TableRun(spec, outcome, None)
+    return TableRun(spec, outcome, report if outcome.status == "published" else None)
 
 
 def run_batches(
