@@ -370,8 +370,13 @@ def run_batches(
     """
     if through_batch is not None:
         docs = docs.where(F.col(BATCH) <= through_batch)
-    batch_ids = [r[0] for r in docs.select(BATCH).distinct().collect()]
     store = TableStore(spark, warehouse_root)
+    # Only batches after the oldest per-table record are staged again, so an
+    # incremental run costs what its new batches cost, not the whole history.
+    records = [store.manifest(spec.name) for spec in specs]
+    if all(m is not None and m.last_batch_id is not None for m in records):
+        docs = docs.where(F.col(BATCH) > F.lit(min(m.last_batch_id for m in records)))
+    batch_ids = [r[0] for r in docs.select(BATCH).distinct().collect()]
     if not batch_ids:
         return []
     needed = sorted({spec.staging for spec in specs})
