@@ -43,7 +43,7 @@ from dimforge import schemas
 from dimforge.operators import merge
 from dimforge.operators.aggregation import FACT_MEASURES, aggregate_order_lines
 from dimforge.operators.staging import STAGING_TABLES, stage_shipments
-from dimforge.operators.validation import rejected_documents, valid_documents
+from dimforge.operators.validation import valid_documents, with_violations
 from dimforge.plans.publish import PublishOutcome, TableStore, advance
 from dimforge.sources import tables
 
@@ -219,23 +219,28 @@ def write_staging(
     always written). Returns the written tables read back, which cuts the
     lineage to the documents.
     """
-    quarantine = rejected_documents(docs).select(
+    wanted = [n for n in STAGING_TABLES if names is None or n in names]
+    checked = with_violations(docs)
+    if len(wanted) > 2:
+        # Checked once and written, the documents let the quarantine and every
+        # staging table read only the columns they need instead of re-reading
+        # and re-checking whole documents.
+        _write_by_batch(checked, f"{stage_root}/_checked")
+        checked = read_staging(spark, f"{stage_root}/_checked", checked.schema)
+    rejected = checked.where(F.size("violations") > 0)
+    quarantine = rejected.select(
         BATCH,
         "id",
         "lastModifiedDate",
         "received_at",
         F.array_join("violations", ",").alias("reason"),
-        F.to_json(F.struct(*[c for c in docs.columns if c not in (BATCH,)])).alias("document"),
+        F.to_json(F.struct(*[c for c in docs.columns if c != BATCH])).alias("document"),
     )
     _write_by_batch(quarantine, f"{stage_root}/Quarantine")
-    # Valid documents are written once; every staging table then reads only
-    # the columns it needs instead of re-reading and re-checking whole documents.
-    valid = valid_documents(docs)
-    _write_by_batch(valid, f"{stage_root}/_documents")
-    valid = read_staging(spark, f"{stage_root}/_documents", valid.schema)
+    valid = checked.where(F.size("violations") == 0).drop("violations")
     out = {}
     for name, df in stage_documents(valid, compat=compat, validated=True).items():
-        if names is not None and name not in names:
+        if name not in wanted:
             continue
         path = f"{stage_root}/{name}"
         _write_by_batch(df, path)
@@ -245,18 +250,17 @@ def write_staging(
 
 
 def _write_by_batch(df: DataFrame, path: str) -> None:
-    """Write partitioned by batch, replacing only the batches present in ``df``."""
-    by_batch(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path)
+    """Write partitioned by batch, replacing only the batches present in ``df``.
 
-
-def by_batch(df: DataFrame) -> DataFrame:
-    """Range-partition rows by (batch, first key column) before a write partitioned by batch.
-
-    Each task then writes one or a few batch folders, many tasks write at
-    once, and a large batch is split over several tasks instead of one.
+    Landed files already group rows by batch, so normally no shuffle is added
+    and the writer sorts each task's rows by batch. Only when the input has
+    fewer partitions than the cluster has cores (a few large landed files) are
+    rows spread by batch, so that all cores write.
     """
-    key = next(c for c in df.columns if c not in (BATCH, SOURCE_VERSION))
-    return df.repartitionByRange(F.col(BATCH), F.col(key))
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        df = df.repartition(parallelism, F.col(BATCH))
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path)
 
 
 def read_staging(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
