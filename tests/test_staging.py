@@ -2,7 +2,6 @@ from decimal import Decimal
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from dimforge.operators.aggregation import aggregate_order_lines
 from dimforge.operators.staging import (
