@@ -33,6 +33,7 @@ gets a second set of fact rows.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -238,17 +239,25 @@ def write_staging(
     )
     _write_by_batch(quarantine, f"{stage_root}/Quarantine")
     valid = checked.where(F.size("violations") == 0).drop("violations")
-    out = {}
-    for name, df in stage_documents(valid, compat=compat, validated=True).items():
-        if name not in wanted:
-            continue
-        path = f"{stage_root}/{name}"
-        _write_by_batch(df, path)
-        out[name] = read_staging(spark, path, df.schema)
+    staged = {n: df for n, df in stage_documents(valid, compat=compat, validated=True).items() if n in wanted}
+    in_parallel(lambda item: _write_by_batch(item[1], f"{stage_root}/{item[0]}"), list(staged.items()))
+    out = {name: read_staging(spark, f"{stage_root}/{name}", df.schema) for name, df in staged.items()}
     out["Quarantine"] = read_staging(spark, f"{stage_root}/Quarantine", quarantine.schema)
     return out
 
 
+def in_parallel(fn: Callable, items: Sequence, workers: int = 4) -> list:
+    """Run independent Spark jobs from a few threads; results keep the order of ``items``.
+
+    Writes of separate tables are independent jobs; submitting them together
+    keeps the cluster busy while each job waits on its file commits.
+    """
+    if len(items) <= 1:
+        return [fn(item) for item in items]
+    with ThreadPoolExecutor(max_workers=min(workers, len(items))) as pool:
+        return list(pool.map(fn, items))
+
+
 def _write_by_batch(df: DataFrame, path: str) -> None:
     """Write partitioned by batch, replacing only the batches present in ``df``.
 
@@ -385,7 +394,7 @@ def run_batches(
         return []
     needed = sorted({spec.staging for spec in specs})
     staged = write_staging(spark, docs, stage_root, compat=compat, names=needed)
-    runs = [load_table(spark, store, spec, staged[spec.staging], batch_ids) for spec in specs]
+    runs = in_parallel(lambda spec: load_table(spark, store, spec, staged[spec.staging], batch_ids), list(specs))
     failed = [r.spec.name for r in runs if r.outcome and r.outcome.status != "published"]
     if failed and raise_on_failure:
         raise RuntimeError(f"tables failed to load: {', '.join(failed)}")
