@@ -112,6 +112,11 @@ def upsert(
     return updated.unionByName(conform(new_rows, target.columns))
 
 
+def touched_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Target rows whose key occurs in the source (the rows a delete-by-key would remove)."""
+    return target.join(source.select(*keys), list(keys), "left_semi")
+
+
 def delete_matched(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Remove every target row whose key occurs in the source."""
     return target.join(source.select(*keys), list(keys), "left_anti").select(*target.columns)

@@ -47,6 +47,7 @@ from dimforge.operators.staging import STAGING_TABLES, stage_shipments
 from dimforge.operators.validation import valid_documents, with_violations
 from dimforge.plans.publish import PublishOutcome, TableStore, advance
 from dimforge.sources import tables
+from dimforge.sources.sinks import materialize
 
 BATCH = "batch_id"
 # Modification time of the document a staged row came from; orders the
@@ -342,16 +343,20 @@ def load_table(
     if not pending_ids:
         return TableRun(spec, None, None)
     lo, hi = pending_ids[0], pending_ids[-1]
+    source = None
     try:
-        source = load_source(spec, staged.where(F.col(BATCH).between(lo, hi)))
+        # The source feeds both the new state and the per-batch report.
+        source = materialize(load_source(spec, staged.where(F.col(BATCH).between(lo, hi))))
         target = store.read(spec.name) if manifest else None
         batches = spark.createDataFrame([(b,) for b in pending_ids], f"{BATCH} bigint")
         prior = manifest.rows if manifest else 0
-        report = rows_after_each_batch(spec, target, source, batches, prior)
+        after = rows_after_each_batch(spec, target, source, batches, prior)
         if manifest is not None and source.isEmpty():
             outcome = advance(store, spec.name, hi)
         else:
             outcome = store.publish(spec.name, next_state(spec, target, source), last_batch_id=hi)
+        # One row per batch: small enough to keep once computed.
+        report = spark.createDataFrame(after.collect(), after.schema)
     except Exception as exc:  # planning failed: the table keeps its previous state
         outcome = PublishOutcome(
             spec.name,
@@ -361,6 +366,9 @@ def load_table(
             error=str(exc).splitlines()[0][:500],
         )
         return TableRun(spec, outcome, None)
+    finally:
+        if source is not None:
+            source.unpersist()
     return TableRun(spec, outcome, report if outcome.status == "published" else None)
 
 

@@ -69,3 +69,16 @@ def test_full_refresh_batches_keeps_latest_non_empty_batch(spark):
     staged = spark.createDataFrame([(1, 1, "a", "x"), (2, 2, "b", "x"), (2, 3, "c", "x")], "batch_id bigint, k bigint, u string, f string")
     out = merge.full_refresh_batches(None, staged, ["k", "u", "f"])
     assert _rows(out) == [(2, "b", "x"), (3, "c", "x")]
+
+
+def test_touched_rows_and_positional_append(spark, tmp_path):
+    from dimforge.sources.sinks import append_table
+
+    target = spark.createDataFrame([(1, "a", "x"), (2, "b", "x"), (None, "n", "x")], SCHEMA)
+    source = spark.createDataFrame([(2, "c", "y"), (None, "m", "y")], SCHEMA)
+    assert _rows(merge.touched_rows(target, source, ["k"])) == [(2, "b", "x")]
+    path = str(tmp_path / "t")
+    renamed = source.toDF("key", "upd", "frozen")  # names differ; positions decide
+    append_table(renamed, path, [("k", "bigint"), ("u", "string"), ("f", "string")])
+    append_table(renamed, path, [("k", "bigint"), ("u", "string"), ("f", "string")])
+    assert _rows(spark.read.parquet(path)) == sorted([(2, "c", "y"), (None, "m", "y")] * 2, key=repr)
