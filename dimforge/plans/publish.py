@@ -78,6 +78,34 @@ class TableStore:
             last_batch_id=data.get("last_batch_id"),
         )
 
+    def manifests(self, table: str) -> list[Manifest]:
+        """Every committed manifest of a table, oldest first."""
+        mdir = self._Path(self._manifest_dir(table))
+        if not self._fs.exists(mdir):
+            return []
+        out = []
+        for status in self._fs.listStatus(mdir):
+            name = status.getPath().getName()
+            if not name.endswith(".json") or name.startswith("."):
+                continue
+            stream = self._fs.open(status.getPath())
+            try:
+                reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+                    self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+                )
+                data = json.loads(reader.readLine())
+            finally:
+                stream.close()
+            out.append(
+                Manifest(table, int(data["seq"]), data["version_path"], int(data["rows"]), data.get("last_batch_id"))
+            )
+        return sorted(out, key=lambda m: m.seq)
+
+    def read_as_of(self, table: str, batch_id: int) -> DataFrame | None:
+        """The table as it stood once every batch up to ``batch_id`` was applied (None before its first load)."""
+        applied = [m for m in self.manifests(table) if m.last_batch_id is not None and m.last_batch_id <= batch_id]
+        return self.spark.read.parquet(applied[-1].version_path) if applied else None
+
     def read(self, table: str, schema_ddl: str | None = None) -> DataFrame | None:
         """The current state of a table; None (or an empty frame of ``schema_ddl``) if unpublished."""
         m = self.manifest(table)

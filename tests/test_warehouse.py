@@ -116,3 +116,15 @@ def test_read_json_array_file(spark, tmp_path):
     docs, rejected = read_documents(spark, str(path))
     assert [r["id"] for r in docs.collect()] == [1]
     assert [(r["position"], list(map(tuple, r["violations"]))) for r in rejected.collect()] == [(2, [("missing", "warehouseId")])]
+
+
+def test_table_as_of_an_earlier_batch(spark):
+    docs = landed(spark, [(1, document(1)), (2, document(1, lmd=1728549812001, status="Shipped")), (3, document(2))])
+    root, _ = _run(spark, docs, specs=[W.ORDERS], through_batch=1)
+    W.run_batches(spark, docs, f"{root}/warehouse", f"{root}/stage", specs=[W.ORDERS], through_batch=2)
+    W.run_batches(spark, docs, f"{root}/warehouse", f"{root}/stage", specs=[W.ORDERS])
+    store = TableStore(spark, f"{root}/warehouse")
+    assert store.read_as_of(W.ORDERS.name, 0) is None
+    assert [r["OrderStatus"] for r in store.read_as_of(W.ORDERS.name, 1).collect()] == ["Created"]
+    assert [r["OrderStatus"] for r in store.read_as_of(W.ORDERS.name, 2).collect()] == ["Shipped"]
+    assert store.read_as_of(W.ORDERS.name, 3).count() == 2
