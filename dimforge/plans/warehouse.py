@@ -453,12 +453,8 @@ def run_batch_etl_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_table_job(spark: SparkSession, tables_dir: str, spec: TableSpec, compat: bool = False) -> DataFrame:
     """Apply every landed batch to one table and return its published state."""
     warehouse_root, stage_root = _roots(spark, "load")
-    runs = run_batches(
-        spark, tables.order_docs(spark, tables_dir), warehouse_root, stage_root, specs=[spec], compat=compat
-    )
-    state = TableStore(spark, warehouse_root).read(spec.name, schemas.ddl(spec.columns))
-    del runs
-    return state
+    run_batches(spark, tables.order_docs(spark, tables_dir), warehouse_root, stage_root, specs=[spec], compat=compat)
+    return TableStore(spark, warehouse_root).read(spec.name, schemas.ddl(spec.columns))
 
 
 def load_customers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
