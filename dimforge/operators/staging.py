@@ -164,8 +164,8 @@ def stage_addresses(docs: DataFrame) -> DataFrame:
 def stage_shipments(docs: DataFrame, compat: bool = False) -> DataFrame:
     """One shipment row per document with cargo data and six delivery timestamps.
 
-    ``compat=True`` fills the estimated delivery end from the start date, as the
-    original job did; by default the end date is read.
+    ``compat=True`` fills the estimated delivery end from the start date (the
+    legacy rule); by default the end date is read.
     """
     end_source = "estimatedDeliveryStartDate" if compat else "estimatedDeliveryEndDate"
     return docs.select(

@@ -130,7 +130,7 @@ ADDRESSES = TableSpec(
     updated=ADDRESS_FIELDS,
     order_by=_by_version,
 )
-# The original job's address rule: keyed without the type, invoice rows winning.
+# Legacy address rule: keyed without the type, invoice rows winning.
 ADDRESSES_COMPAT = TableSpec(
     "Dim.OrderAddress",
     "OrderAddress",
@@ -164,7 +164,7 @@ FACT_ORDER_LINES = TableSpec(
     keys=["OrderId", "OrderDate", "OrderLineId"],
     updated=FACT_UPDATED,
 )
-# The original job's fact rule: matched per order and day, the lowest line winning.
+# Legacy fact rule: matched per order and day, the lowest line winning.
 FACT_ORDER_LINES_COMPAT = TableSpec(
     "Fact.OrderLines",
     "OrderLines",
