@@ -128,3 +128,21 @@ def test_table_as_of_an_earlier_batch(spark):
     assert [r["OrderStatus"] for r in store.read_as_of(W.ORDERS.name, 1).collect()] == ["Created"]
     assert [r["OrderStatus"] for r in store.read_as_of(W.ORDERS.name, 2).collect()] == ["Shipped"]
     assert store.read_as_of(W.ORDERS.name, 3).count() == 2
+
+
+def test_empty_batch_and_rejected_documents_change_nothing(spark):
+    docs = landed(spark, [(1, document(1)), (2, document(2))])
+    root, _ = _run(spark, docs, through_batch=1)
+    store = TableStore(spark, f"{root}/warehouse")
+    before = {s.name: store.manifest(s.name) for s in W.WAREHOUSE_TABLES}
+    # Nothing landed after batch 1 within the limit: no table is touched.
+    assert W.run_batches(spark, docs, f"{root}/warehouse", f"{root}/stage", through_batch=1) == []
+    assert {s.name: store.manifest(s.name) for s in W.WAREHOUSE_TABLES} == before
+    # A batch whose only document is rejected stages nothing: full refreshes keep their rows.
+    bad = landed(spark, [(1, document(1)), (3, document(3, lines=None))])
+    runs = W.run_batches(spark, bad, f"{root}/warehouse", f"{root}/stage")
+    report = {(r["table_name"], r["batch_id"]): r for r in W.run_report(spark, runs).collect()}
+    assert report[("Dim.Customers", 3)]["status"] == "skipped"
+    assert store.read(W.CUSTOMERS.name).count() == 1
+    quarantine = spark.read.parquet(f"{root}/stage/Quarantine").collect()
+    assert [(r["id"], r["reason"]) for r in quarantine] == [(3, "lines")]
