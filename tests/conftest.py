@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 def spark():
     scratch = tempfile.mkdtemp(prefix="dimforge-tests-")
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[*]")
         .appName("dimforge-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
