@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimforge.functions import from_epoch_ms, money
+from dimforge.operators.reshape import last_child, unnest, unpivot_structs
 
 ADDRESS_TAGS = ("invoiceAddress", "shipmentAddress")
 # Columns passed through to every staging table when the documents carry them:
@@ -23,11 +24,6 @@ def _carry(docs: DataFrame) -> list[Column]:
     return [F.col(c) for c in CARRIED if c in docs.columns]
 
 
-def last_child(array: str, field: str) -> Column:
-    """A field of an array's last element; null for an empty or null array."""
-    return F.try_element_at(F.col(array), F.lit(-1)).getField(field)
-
-
 def stage_orders(docs: DataFrame) -> DataFrame:
     """One order header row per document."""
     return docs.select(
@@ -54,15 +50,9 @@ def stage_order_lines(docs: DataFrame) -> DataFrame:
 
     A line without details and a document without lines give no row.
     """
-    lines = docs.select(
-        *_carry(docs),
-        F.col("id"),
-        F.col("orderDate"),
-        F.explode("lines").alias("line"),
-    )
-    details = lines.select(
-        "*", F.explode("line.discountDetails").alias("detail")
-    )
+    carried = [c for c in CARRIED if c in docs.columns]
+    lines = unnest(docs, "lines", "line", [*carried, "id", "orderDate"])
+    details = unnest(lines, "line.discountDetails", "detail", [*carried, "id", "orderDate", "line"])
     return details.select(
         *_carry(docs),
         F.col("id").alias("OrderId"),
@@ -84,7 +74,7 @@ def stage_order_lines(docs: DataFrame) -> DataFrame:
 
 def stage_products(docs: DataFrame) -> DataFrame:
     """One product row per order line, with or without discount details."""
-    lines = docs.select(*_carry(docs), F.explode("lines").alias("line"))
+    lines = unnest(docs, "lines", "line", [c for c in CARRIED if c in docs.columns])
     return lines.select(
         *_carry(docs),
         F.col("line.productCode").alias("ProductCode"),
@@ -131,15 +121,8 @@ def stage_package_history(docs: DataFrame) -> DataFrame:
 
 def stage_addresses(docs: DataFrame) -> DataFrame:
     """Two tagged rows per document: the invoice and the shipment address."""
-    tagged = F.array(
-        *[
-            F.struct(F.lit(tag).alias("tag"), F.col(tag).alias("address"))
-            for tag in ADDRESS_TAGS
-        ]
-    )
-    rows = docs.select(
-        *_carry(docs), F.col("id"), F.col("customerId"), F.inline(tagged)
-    )
+    carried = [c for c in CARRIED if c in docs.columns]
+    rows = unpivot_structs(docs, ADDRESS_TAGS, "tag", "address", [*carried, "id", "customerId"])
     return rows.select(
         *_carry(docs),
         F.col("address.id").alias("Id"),
