@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimforge.llm.batches import arrow_schema, score_texts
+from dimforge.llm.batches import arrow_schema
 from dimforge.operators.components import connected_components
 from dimforge.sources.tables import checkpoint_dir
 
@@ -50,12 +50,21 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 
 
 def fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id`` and ``bits``, the fingerprint as a signed long, of every row."""
+    """``id`` and ``bits``, the fingerprint as a signed long, of every row.
 
-    def compute(texts: list[str | None]) -> dict[str, np.ndarray]:
-        return {"bits": np.array([fingerprint(t, shingle_words) for t in texts], np.uint64).view(np.int64)}
+    ``id`` is the ``doc_id`` with a hash of the text, which tells rows that
+    share a ``doc_id`` apart.
+    """
+    fields = "doc_id long, copy long, bits long"
+    schema = arrow_schema(fields)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = np.array([fingerprint(t, shingle_words) for t in batch.column("text").to_pylist()], np.uint64)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("copy"), pa.array(bits.view(np.int64))], schema=schema)
 
-    return score_texts(documents, compute, "bits long")
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("copy"), F.col("text").cast("string").alias("text"))
+    return rows.mapInArrow(run, fields).select(F.struct("doc_id", "copy").alias("id"), "bits")
 
 
 def _vantage(nodes: np.ndarray, half: int) -> np.ndarray:
@@ -132,19 +141,34 @@ def fingerprint_links(distinct: DataFrame, max_bits: int, shard_rows: int = SHAR
     return distinct.select("bits").mapInArrow(spread, "half int, leaf long, bits long").groupBy("half", "leaf").applyInArrow(connect, "src long, dst long").distinct()
 
 
+def _grouped(documents: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """``id``, ``bits`` and ``first``, the smallest id of its component, of every row; null ids come last."""
+    checkpoint_dir(documents.sparkSession)
+    marked = fingerprints(documents, shingle_words).checkpoint()
+    known = F.when(F.col("id.doc_id").isNotNull(), F.col("id"))
+    distinct = marked.groupBy("bits").agg(F.min(known).alias("known"), F.min("id").alias("any"))
+    roots = connected_components(fingerprint_links(distinct, max_bits))
+    grouped = distinct.join(roots, distinct["bits"] == roots["node"], "left").select("bits", "known", "any", F.coalesce("component", "bits").alias("component"))
+    smallest = grouped.groupBy("component").agg(F.coalesce(F.min("known"), F.min("any")).alias("first"))
+    return marked.join(grouped.join(smallest, "component").select("bits", "first"), "bits")
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hexadecimal digits) and ``component_id`` of every row.
 
     The component is the smallest ``doc_id`` reachable over fingerprints that
     differ in at most ``max_bits`` bits. Null, empty and white texts share
-    fingerprint 0 and are linked like any others. A row without id keeps its
-    component; repeated rows are kept.
+    fingerprint 0 and are linked like any others. A row without id has its
+    component's, which is null if no row in it has an id; repeated rows are kept.
     """
-    checkpoint_dir(documents.sparkSession)
-    marked = fingerprints(documents, shingle_words).checkpoint()
-    distinct = marked.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
-    roots = connected_components(fingerprint_links(distinct, max_bits))
-    grouped = distinct.join(roots, distinct["bits"] == roots["node"], "left").select("bits", "first_id", F.coalesce("component", "bits").alias("component"))
-    smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = grouped.join(smallest, "component").select("bits", "component_id")
-    return marked.join(named, "bits").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+    return _grouped(documents, shingle_words, max_bits).select(
+        "id.doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), F.col("first.doc_id").alias("component_id")
+    )
+
+
+def keep_one_of_each(documents: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """The row with the smallest ``doc_id`` of every component, with all its columns; of repeated rows, one."""
+    first = _grouped(documents, shingle_words, max_bits).select("first").distinct().select(F.col("first.doc_id").alias("first_id"), F.col("first.copy").alias("first_copy"))
+    rows = documents.withColumn("_copy", F.xxhash64("text"))
+    kept = rows.join(first, rows["doc_id"].eqNullSafe(first["first_id"]) & (rows["_copy"] == first["first_copy"]), "left_semi")
+    return kept.dropDuplicates(["doc_id", "_copy"]).drop("_copy")
