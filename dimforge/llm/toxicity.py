@@ -153,7 +153,7 @@ def fit(documents: DataFrame, labels: DataFrame, max_training_documents: int = M
         for rows in parts:
             yield [{"hits": unseen.value[label].hits(text), "label": label} for text, label in rows]
 
-    known = gather(training, describe, "hits array<double>, label int").orderBy("label", "hits").collect()
+    known = sorted(gather(training, describe, "hits array<double>, label int").collect(), key=lambda r: (r.label, r.hits))
     x = np.array([r.hits for r in known]).reshape(len(known), -1 if known else 5)
     return ToxicityModel(lexicon, logistic.fit(x, np.array([r.label for r in known], dtype=float)))
 
