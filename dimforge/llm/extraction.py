@@ -5,8 +5,9 @@ aligned by simple tree matching: blocks whose text stays the same belong to
 the template, and blocks whose text varies are slots. Every page of the host is
 then aligned with that wrapper, and what falls into the slots is content,
 except where an element or its name shows a menu, advert or the like. Where the
-slots lie in an article element, that element is one slot as a whole, so a line
-that many articles share isn't taken for template.
+slots lie in an article element, or nearly all their text in one block, that
+element is one slot as a whole, so a line that many articles share isn't taken
+for template.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from dimforge.llm.dom import Block, align, own_text, read
 
 #: Pages from which a host's wrapper is induced, at most.
 WRAPPER_PAGES = 8
+#: A block with this share of the varying text is the article of a page without article elements.
+SLOT_SHARE = 0.9
 OUTSIDE = frozenset(("head", "nav", "footer", "aside", "form", "dialog", "menu", "figure"))
 #: Words in a class, id or role that show that a block isn't part of the article.
 OUTSIDE_NAMES = frozenset((
@@ -85,7 +88,7 @@ def induce(pages: list[str | None]) -> Wrapper:
         if tree is not base:
             for block, other in align(base, tree):
                 seen.setdefault(id(block), []).append(own_text(other))
-    fixed, varying, waiting = set(), False, [base]
+    fixed, varying, waiting = set(), {}, [base]
     while waiting:
         block = waiting.pop()
         if outside(block):
@@ -96,11 +99,17 @@ def induce(pages: list[str | None]) -> Wrapper:
             if all(t == text for t in others):
                 fixed.add(id(block))
             else:
-                varying = True
+                varying[id(block)] = len(text)
     marks = {i: FIXED for i in fixed} if varying else {}
     articles = _find_articles(base)
     teasers = [b for b in articles if marks and all(id(x) in fixed or not own_text(x) for x in _below(b))]
     marks |= {id(b): FIXED if b in teasers and len(teasers) < len(articles) else ARTICLE for b in articles}
+    if varying and not articles:
+        slot = base
+        while inner := next((b for b in slot.blocks if b.blocks and sum(varying.get(id(x), 0) for x in _below(b)) >= SLOT_SHARE * sum(varying.values())), None):
+            slot = inner
+        if slot is not base:
+            marks[id(slot)] = ARTICLE
     return Wrapper(base, marks)
 
 
@@ -141,7 +150,7 @@ def main_text(html: str | None, wrapper: Wrapper | None = None) -> str:
         out.extend("".join(run).split())
 
     marks = {id(a): wrapper.marks.get(id(b), 0) for a, b in align(tree, wrapper.tree)} if wrapper else {}
-    articles = _find_articles(tree)
+    articles = _find_articles(tree) or [b for b in _below(tree) if marks.get(id(b)) == ARTICLE]
     slots = [a for a in articles if marks.get(id(a)) != FIXED] or articles
     for slot in slots:
         collect(slot, set(), True)
