@@ -34,8 +34,3 @@ def current_versions(docs: DataFrame) -> DataFrame:
             F.col("received_at").desc(),
         ],
     )
-
-
-def distinct_versions(docs: DataFrame, version_keys: Sequence[str] = ("batch_id", "id", "lastModifiedDate")) -> DataFrame:
-    """One row per (batch_id, id, lastModifiedDate), dropping exact repeats of a version."""
-    return docs.dropDuplicates(list(version_keys))

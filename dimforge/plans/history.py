@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dimforge.functions import from_epoch_ms, money
 from dimforge.operators.sequences import type2_periods, with_neighbor
-from dimforge.operators.versions import current_versions, distinct_versions
+from dimforge.operators.versions import current_versions
 from dimforge.sources import tables
 
 MONTH_MS = 30 * 86_400_000
@@ -25,12 +25,16 @@ def month_bucket(ms_col: str) -> Column:
 
 
 def order_status_history_scd2(docs: DataFrame) -> DataFrame:
-    """One row per period in which an order's status held."""
-    versions = distinct_versions(docs).select("id", "lastModifiedDate", "batch_id", "status")
+    """One row per period in which an order's status held.
+
+    As in the other histories here, only exact repeats count once. Different
+    rows of one version all take part, in the order of the tracked values.
+    """
+    versions = docs.select("id", "lastModifiedDate", "batch_id", "status").distinct()
     periods = type2_periods(
         versions,
         ["id"],
-        ["lastModifiedDate", "batch_id"],
+        ["lastModifiedDate", "batch_id", "status"],
         ["status"],
         "lastModifiedDate",
         month_bucket("lastModifiedDate"),
@@ -49,7 +53,7 @@ PRODUCT_ATTRIBUTES = ["sku", "barcode", "productSize", "productColor", "productO
 
 def product_scd2_history(docs: DataFrame) -> DataFrame:
     """A type-2 product dimension: a new row whenever a product's catalog attributes change."""
-    lines = distinct_versions(docs).select(
+    lines = docs.select(
         "id", "lastModifiedDate", "batch_id", F.explode("lines").alias("l")
     ).where(F.col("l.productCode").isNotNull())
     rows = lines.select(
@@ -64,11 +68,11 @@ def product_scd2_history(docs: DataFrame) -> DataFrame:
         F.col("l.productColor").alias("productColor"),
         F.col("l.productOrigin").alias("productOrigin"),
         money("l.price").alias("price"),
-    )
+    ).distinct()
     periods = type2_periods(
         rows,
         ["productCode"],
-        ["lastModifiedDate", "batch_id", "order_id", "line_id"],
+        ["lastModifiedDate", "batch_id", "order_id", "line_id", *PRODUCT_ATTRIBUTES],
         PRODUCT_ATTRIBUTES,
         "lastModifiedDate",
         month_bucket("lastModifiedDate"),
@@ -87,7 +91,7 @@ CUSTOMER_ATTRIBUTES = ["first_name", "last_name", "email", "phone", "tc_identity
 
 def customer_scd2_history(docs: DataFrame) -> DataFrame:
     """A type-2 customer dimension: a new row whenever a customer's contact data changes."""
-    rows = distinct_versions(docs).select(
+    rows = docs.select(
         "customerId",
         "lastModifiedDate",
         "batch_id",
@@ -98,11 +102,11 @@ def customer_scd2_history(docs: DataFrame) -> DataFrame:
         F.col("invoiceAddress.phone").alias("phone"),
         F.col("tcIdentityNumber").alias("tc_identity_number"),
         F.col("taxNumber").alias("tax_number"),
-    )
+    ).distinct()
     periods = type2_periods(
         rows,
         ["customerId"],
-        ["lastModifiedDate", "batch_id", "id"],
+        ["lastModifiedDate", "batch_id", "id", *CUSTOMER_ATTRIBUTES],
         CUSTOMER_ATTRIBUTES,
         "lastModifiedDate",
         month_bucket("lastModifiedDate"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.functions import normalize_email, normalize_phone
+from dimforge.operators.components import connected_components
 from dimforge.sources import tables
 from dimforge.sources.tables import checkpoint_dir
 
@@ -39,43 +40,22 @@ def identity_links(docs: DataFrame) -> DataFrame:
     return email.unionByName(phone).where(F.col("token").isNotNull()).distinct()
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label each node with the smallest node id of its component.
+def customer_identity_clusters(docs: DataFrame) -> DataFrame:
+    """Customer ids linked by a shared normalised e-mail or phone, closed transitively.
 
-    ``nodes`` has ``customerId``; ``links`` joins nodes through shared tokens.
-    Each round sends every node's label to its tokens and back (two
-    aggregations with map-side combining, so a token shared by very many
-    nodes is still split across tasks) until no label changes. Labels are
-    checkpointed every round to keep the plan short.
+    All customers of a token are linked to its smallest one, so a token that
+    very many share gives one link for each.
     """
-    checkpoint_dir(nodes.sparkSession)
-    labels = nodes.select("customerId", F.col("customerId").alias("label")).distinct().checkpoint()
-    links = links.checkpoint()
-    for _ in range(max_rounds):
-        token_min = links.join(labels, "customerId").groupBy("token").agg(F.min("label").alias("tl"))
-        offered = links.join(token_min, "token").groupBy("customerId").agg(F.min("tl").alias("offer"))
-        updated = (
-            labels.join(offered, "customerId", "left")
-            .select("customerId", F.least("label", F.coalesce("offer", "label")).alias("label"))
-            .checkpoint()
-        )
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "customerId").where(
-            F.col("label") != F.col("old")
-        )
-        labels = updated
-        if changed.isEmpty():
-            break
-    return labels
-
-
-def customer_identity_clusters(docs: DataFrame) -> DataFrame:
-    """Customer ids linked by a shared normalised e-mail or phone, closed transitively."""
-    nodes = docs.select("customerId").where(F.col("customerId").isNotNull())
-    labels = connected_components(nodes, identity_links(docs))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
-        "customerId", F.col("label").alias("cluster_id"), "cluster_size"
+    checkpoint_dir(docs.sparkSession)
+    nodes = docs.select("customerId").where(F.col("customerId").isNotNull()).distinct()
+    tokens = identity_links(docs).where(F.col("customerId").isNotNull()).checkpoint()
+    smallest = tokens.groupBy("token").agg(F.min("customerId").alias("dst"))
+    roots = connected_components(tokens.join(smallest, "token").select(F.col("customerId").alias("src"), "dst"))
+    labels = nodes.join(roots, F.col("customerId") == F.col("node"), "left").select(
+        "customerId", F.coalesce("component", "customerId").alias("cluster_id")
     )
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "cluster_id").select("customerId", "cluster_id", "cluster_size")
 
 
 def mask_customer_pii_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,9 +2,10 @@
 
 Each table lives under ``<root>/<table>/``. A new state is written to a fresh
 version folder; only after the write succeeds is a manifest created that names
-the version, its row count and the last batch it contains. Manifests are
-numbered files created without overwrite, so publishing is a single atomic
-file creation and readers never see a partly written state. A failed write
+the version, its row count and the last batch it contains. A manifest
+is filled under a temporary name and then renamed, never over an existing one,
+so publishing is a single atomic rename and readers never see a partly written
+state. A failed write
 leaves the previous manifest current. This assumes a single writer per table.
 """
 
@@ -14,6 +15,7 @@ import json
 import uuid
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,13 +54,17 @@ class TableStore:
     def _manifest_dir(self, table: str) -> str:
         return f"{self.root}/{table}/_manifests"
 
+    def _manifest_names(self, folder: JavaObject) -> list[str]:
+        """Names of all whole manifests, oldest first."""
+        found = ((s.getPath().getName(), s.getLen()) for s in self._fs.listStatus(folder))
+        return sorted(name for name, size in found if size and name.endswith(".json") and not name.startswith("."))
+
     def manifest(self, table: str) -> Manifest | None:
         """The current manifest of a table, or None when nothing was published."""
         mdir = self._Path(self._manifest_dir(table))
         if not self._fs.exists(mdir):
             return None
-        names = [s.getPath().getName() for s in self._fs.listStatus(mdir)]
-        committed = sorted(n for n in names if n.endswith(".json") and not n.startswith("."))
+        committed = self._manifest_names(mdir)
         if not committed:
             return None
         stream = self._fs.open(self._Path(f"{self._manifest_dir(table)}/{committed[-1]}"))
@@ -84,11 +90,8 @@ class TableStore:
         if not self._fs.exists(mdir):
             return []
         out = []
-        for status in self._fs.listStatus(mdir):
-            name = status.getPath().getName()
-            if not name.endswith(".json") or name.startswith("."):
-                continue
-            stream = self._fs.open(status.getPath())
+        for name in self._manifest_names(mdir):
+            stream = self._fs.open(self._Path(mdir, name))
             try:
                 reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
                     self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
@@ -117,12 +120,18 @@ class TableStore:
 
     # -- writing -----------------------------------------------------------
     def _commit(self, table: str, payload: dict) -> None:
-        name = f"{self._manifest_dir(table)}/{payload['seq']:020d}.json"
-        out = self._fs.create(self._Path(name), False)
+        folder, name = self._manifest_dir(table), f"{payload['seq']:020d}.json"
+        written = self._Path(f"{folder}/.{name}-{uuid.uuid4().hex}")
+        out = self._fs.create(written, False)
         try:
             out.write(bytearray(json.dumps(payload).encode("utf-8")))
         finally:
             out.close()
+        context = self.spark.sparkContext
+        hadoop = context._jvm.org.apache.hadoop.fs
+        no_options = context._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+        files = hadoop.FileContext.getFileContext(self._fs.getUri(), context._jsc.hadoopConfiguration())
+        files.rename(written, self._Path(f"{folder}/{name}"), no_options)
 
     def publish(self, table: str, state: DataFrame, last_batch_id: int | None = None) -> PublishOutcome:
         """Write ``state`` as the table's new version; on failure keep the previous one."""

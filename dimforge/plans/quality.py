@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from dimforge.functions import from_epoch_ms, money
-from dimforge.operators.versions import distinct_versions
 from dimforge.sources import tables
 
 VERSION = ["batch_id", "id", "lastModifiedDate"]
@@ -187,8 +186,9 @@ def shared_address_ids(docs: DataFrame) -> DataFrame:
 
 def tracking_number_changes(docs: DataFrame) -> DataFrame:
     """Changes of an order's cargo tracking number between consecutive versions."""
-    versions = distinct_versions(docs).where(F.col("cargoTrackingNumber").isNotNull())
-    w = Window.partitionBy("id").orderBy("lastModifiedDate", "batch_id")
+    numbered = docs.where(F.col("cargoTrackingNumber").isNotNull())
+    versions = numbered.select("id", "lastModifiedDate", "batch_id", "cargoTrackingNumber").distinct()
+    w = Window.partitionBy("id").orderBy("lastModifiedDate", "batch_id", "cargoTrackingNumber")
     with_prev = versions.select(
         "id",
         "lastModifiedDate",

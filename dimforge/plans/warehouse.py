@@ -47,6 +47,7 @@ from dimforge.operators.staging import STAGING_TABLES, stage_shipments
 from dimforge.operators.validation import valid_documents, with_violations
 from dimforge.plans.publish import PublishOutcome, TableStore, advance
 from dimforge.sources import tables
+from dimforge.sources.documents import read_documents
 from dimforge.sources.sinks import materialize
 
 BATCH = "batch_id"
@@ -213,22 +214,26 @@ def write_staging(
     stage_root: str,
     compat: bool = False,
     names: Sequence[str] | None = None,
+    batches: Sequence[int] | None = None,
 ) -> dict[str, DataFrame]:
     """Write the seven staging tables and the quarantine, partitioned by batch.
 
-    Each batch's partition is replaced, so re-staging a batch overwrites only
-    that batch. ``names`` limits the staging tables written (the quarantine is
+    Each batch's partition is replaced, also where its new documents give a
+    table no row; other batches are neither rewritten nor read. ``batches``
+    are those of ``docs``, if already known. ``names`` limits the staging tables written (the quarantine is
     always written). Returns the written tables read back, which cuts the
     lineage to the documents.
     """
     wanted = [n for n in STAGING_TABLES if names is None or n in names]
     checked = with_violations(docs)
+    if batches is None:
+        batches = [r[0] for r in docs.select(BATCH).distinct().collect()]
     if len(wanted) > 2:
         # Checked once and written, the documents let the quarantine and every
         # staging table read only the columns they need instead of re-reading
         # and re-checking whole documents.
-        _write_by_batch(checked, f"{stage_root}/_checked")
-        checked = read_staging(spark, f"{stage_root}/_checked", checked.schema)
+        _write_by_batch(checked, f"{stage_root}/_checked", batches)
+        checked = read_staging(spark, f"{stage_root}/_checked", checked.schema, batches)
     rejected = checked.where(F.size("violations") > 0)
     quarantine = rejected.select(
         BATCH,
@@ -238,12 +243,12 @@ def write_staging(
         F.array_join("violations", ",").alias("reason"),
         F.to_json(F.struct(*[c for c in docs.columns if c != BATCH])).alias("document"),
     )
-    _write_by_batch(quarantine, f"{stage_root}/Quarantine")
+    _write_by_batch(quarantine, f"{stage_root}/Quarantine", batches)
     valid = checked.where(F.size("violations") == 0).drop("violations")
     staged = {n: df for n, df in stage_documents(valid, compat=compat, validated=True).items() if n in wanted}
-    in_parallel(lambda item: _write_by_batch(item[1], f"{stage_root}/{item[0]}"), list(staged.items()))
-    out = {name: read_staging(spark, f"{stage_root}/{name}", df.schema) for name, df in staged.items()}
-    out["Quarantine"] = read_staging(spark, f"{stage_root}/Quarantine", quarantine.schema)
+    in_parallel(lambda item: _write_by_batch(item[1], f"{stage_root}/{item[0]}", batches), list(staged.items()))
+    out = {name: read_staging(spark, f"{stage_root}/{name}", df.schema, batches) for name, df in staged.items()}
+    out["Quarantine"] = read_staging(spark, f"{stage_root}/Quarantine", quarantine.schema, batches)
     return out
 
 
@@ -259,28 +264,35 @@ def in_parallel(fn: Callable, items: Sequence, workers: int = 4) -> list:
         return list(pool.map(fn, items))
 
 
-def _write_by_batch(df: DataFrame, path: str) -> None:
-    """Write partitioned by batch, replacing only the batches present in ``df``.
+def _write_by_batch(df: DataFrame, path: str, batches: Sequence[int]) -> None:
+    """Write partitioned by batch, replacing exactly ``batches``.
+
+    A batch that was written before is overwritten with no rows first, since
+    Spark replaces only partitions for which there are new rows.
 
     Landed files already group rows by batch, so normally no shuffle is added
     and the writer sorts each task's rows by batch. Only when the input has
     fewer partitions than the cluster has cores (a few large landed files) are
-    rows spread by batch, so that all cores write.
+    rows spread by batch, and large batches over several tasks.
     """
+    for batch in batches:
+        written = f"{path}/{BATCH}={batch}"
+        if tables.path_exists(df.sparkSession, written):
+            df.limit(0).drop(BATCH).write.mode("overwrite").parquet(written)
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:
-        df = df.repartition(parallelism, F.col(BATCH))
+        df = df.hint("rebalance", F.col(BATCH))
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path)
 
 
-def read_staging(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A written staging table with ``batch_id`` first, read with the schema it was written with.
+def read_staging(spark: SparkSession, path: str, schema: StructType, batches: Sequence[int]) -> DataFrame:
+    """The given batches of a written staging table with ``batch_id`` first, read with the schema it was written with.
 
     The explicit schema also covers a table that staged no rows at all.
     """
     df = spark.read.schema(schema).parquet(path)
     rest = [c for c in df.columns if c != BATCH]
-    return df.select(F.col(BATCH).cast("bigint").alias(BATCH), *rest)
+    return df.where(F.col(BATCH).isin(list(batches))).select(F.col(BATCH).cast("bigint").alias(BATCH), *rest)
 
 
 # ---------------------------------------------------------------------------
@@ -351,12 +363,13 @@ def load_table(
         batches = spark.createDataFrame([(b,) for b in pending_ids], f"{BATCH} bigint")
         prior = manifest.rows if manifest else 0
         after = rows_after_each_batch(spec, target, source, batches, prior)
+        # One row per batch: small enough to keep once computed, and computed
+        # first, so that nothing can fail once the new state is live.
+        report = spark.createDataFrame(after.collect(), after.schema)
         if manifest is not None and source.isEmpty():
             outcome = advance(store, spec.name, hi)
         else:
             outcome = store.publish(spec.name, next_state(spec, target, source), last_batch_id=hi)
-        # One row per batch: small enough to keep once computed.
-        report = spark.createDataFrame(after.collect(), after.schema)
     except Exception as exc:  # planning failed: the table keeps its previous state
         outcome = PublishOutcome(
             spec.name,
@@ -401,7 +414,7 @@ def run_batches(
     if not batch_ids:
         return []
     needed = sorted({spec.staging for spec in specs})
-    staged = write_staging(spark, docs, stage_root, compat=compat, names=needed)
+    staged = write_staging(spark, docs, stage_root, compat=compat, names=needed, batches=batch_ids)
     runs = in_parallel(lambda spec: load_table(spark, store, spec, staged[spec.staging], batch_ids), list(specs))
     failed = [r.spec.name for r in runs if r.outcome and r.outcome.status != "published"]
     if failed and raise_on_failure:
@@ -409,6 +422,21 @@ def run_batches(
     return runs
 
 
+def load_order_files(
+    spark: SparkSession, path: str, batch_id: int, warehouse_root: str, stage_root: str, layout: str = "array"
+) -> list[TableRun]:
+    """Take the order files under ``path`` through to all warehouse tables, as one batch.
+
+    ``layout`` is that of ``read_documents``. Nothing is loaded if any document
+    breaks the schema; the error names the first one.
+    """
+    docs, rejected = read_documents(spark, path, layout)
+    if first := rejected.select("file_name", "position", "violations").first():
+        raise ValueError(f"document {first.position} of {first.file_name}: {first.violations}")
+    landed = docs.drop("file_name").withColumns({BATCH: F.lit(batch_id).cast("bigint"), "received_at": F.current_timestamp()})
+    return run_batches(spark, landed, warehouse_root, stage_root)
+
+
 def run_report(spark: SparkSession, runs: Sequence[TableRun]) -> DataFrame:
     """One row per (batch_id, table_name): rows staged, rows after, 'loaded' or 'skipped'."""
     parts = []
@@ -520,13 +548,14 @@ def table_records(spark: SparkSession, store: TableStore, specs: Sequence[TableS
 def publish_warehouse_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the state after the last batch on top of the state of the earlier batches.
 
-    Every table is tried on its own; reports each table's status and row count.
+    Every table is tried on its own, and the job fails if any failed; else
+    reports each table's status and row count.
     """
     warehouse_root, stage_root = _roots(spark, "publish")
     docs = tables.order_docs(spark, tables_dir)
     last = docs.agg(F.max(BATCH)).first()[0]
     run_batches(spark, docs, warehouse_root, stage_root, through_batch=last - 1 if last is not None else None)
-    runs = run_batches(spark, docs, warehouse_root, stage_root, raise_on_failure=False)
+    runs = run_batches(spark, docs, warehouse_root, stage_root)
     store = TableStore(spark, warehouse_root)
     rows = []
     for run in runs:

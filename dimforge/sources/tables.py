@@ -7,7 +7,6 @@ the readers only name the path; callers select what they need.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -61,18 +60,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or configured
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in whatever file system its path names."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A new folder for one run's written tables.
+    """The path of a new folder for one run's written tables; the first write creates it.
 
-    Uses ``spark.dimforge.workDir`` when set, otherwise a folder beside the
-    session's checkpoint data, so written tables land in shared storage.
+    It lies in ``spark.dimforge.workDir`` when set, otherwise in the session's
+    checkpoint folder, which all executors share.
     """
-    root = spark.conf.get("spark.dimforge.workDir", None)
-    if not root:
-        root = checkpoint_dir(spark).rstrip("/") + "/../dimforge-work"
-    root = root.replace("file:", "") if root.startswith("file:/") else root
-    path = f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-        path = os.path.normpath(path)
-    return path
+    root = spark.conf.get("spark.dimforge.workDir", None) or f"{checkpoint_dir(spark).rstrip('/')}/work"
+    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
