@@ -184,8 +184,3 @@ STAGING_TABLES = {
     "OrderAddress": stage_addresses,
     "Shipment": stage_shipments,
 }
-
-
-def stage_all(docs: DataFrame) -> dict[str, DataFrame]:
-    """All seven staging tables of the same (valid) documents."""
-    return {name: fn(docs) for name, fn in STAGING_TABLES.items()}

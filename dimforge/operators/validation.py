@@ -43,11 +43,6 @@ def valid_documents(docs: DataFrame) -> DataFrame:
     return docs.where(F.size(violation_paths()) == 0)
 
 
-def rejected_documents(docs: DataFrame) -> DataFrame:
-    """Documents staging must reject, with their violated paths in ``violations``."""
-    return with_violations(docs).where(F.size("violations") > 0)
-
-
 def container_violations(docs: DataFrame) -> DataFrame:
     """One row per (batch_id, id, lastModifiedDate, path) with the count of rows violating it."""
     return (

@@ -170,28 +170,6 @@ class TableStore:
             self._fs.delete(path, True)
 
 
-class PublishFailed(RuntimeError):
-    """Raised after every table was tried when at least one failed to publish."""
-
-    def __init__(self, outcomes: list[PublishOutcome]):
-        failed = [o.table for o in outcomes if o.status != "published"]
-        super().__init__(f"tables failed to publish: {', '.join(failed)}")
-        self.outcomes = outcomes
-
-
-def publish_all(
-    store: TableStore,
-    states: dict[str, DataFrame],
-    last_batch_id: int | None = None,
-    raise_on_failure: bool = True,
-) -> list[PublishOutcome]:
-    """Publish each table on its own; try all of them, then fail if any failed."""
-    outcomes = [store.publish(name, df, last_batch_id) for name, df in states.items()]
-    if raise_on_failure and any(o.status != "published" for o in outcomes):
-        raise PublishFailed(outcomes)
-    return outcomes
-
-
 def advance(store: TableStore, table: str, last_batch_id: int) -> PublishOutcome:
     """Record that batches up to ``last_batch_id`` were applied without changing the state."""
     m = store.manifest(table)

@@ -16,14 +16,6 @@ def conform_by_position(df: DataFrame, columns: Sequence[tuple[str, str]]) -> Da
     return df.select(*[F.col(f"`{src}`").cast(t).alias(n) for src, (n, t) in zip(df.columns, columns)])
 
 
-def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Drop and refill a table folder with ``df``."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def append_table(df: DataFrame, path: str, columns: Sequence[tuple[str, str]]) -> None:
     """Append rows to a table folder, matching columns by position and casting to the table's types."""
     conform_by_position(df, columns).write.mode("append").parquet(path)
