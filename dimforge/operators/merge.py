@@ -9,10 +9,12 @@ Two forms are offered:
   ``upsert``, ``delete_matched``, ``replace_by_key``) with SQL semantics: a
   null key never matches, duplicate source keys are all inserted, and a matched
   row is updated from one chosen source row;
-* multi-batch forms (``*_batches``) that apply any number of landed batches, in
-  ascending ``batch_id``, in a single shuffle by key. They give exactly the
-  state that applying the batches one by one would give, without one job per
-  batch. A table's existing state acts as the earliest batch.
+* multi-batch forms (``*_versions``) that apply any number of landed batches, in
+  ascending ``batch_id``, in one pass. They give every row with the batches
+  between which it stood, so the result holds exactly the states that applying
+  the batches one by one would give, without one job per batch. A table's
+  existing state acts as the earliest batch, and only its rows whose key is in
+  some new batch are shuffled with them.
 """
 
 from __future__ import annotations
@@ -25,6 +27,9 @@ from pyspark.sql import functions as F
 BATCH = "batch_id"
 # Batch number given to rows of an existing target state: before every batch.
 TARGET_BATCH = -(2**63)
+# A row version stands from one batch until, but not including, another (null: still).
+FROM_BATCH = "_from_batch"
+UNTIL_BATCH = "_until_batch"
 
 
 def _key_not_null(keys: Sequence[str]) -> Column:
@@ -131,28 +136,33 @@ def replace_by_key(target: DataFrame, source: DataFrame, keys: Sequence[str]) ->
 # Multi-batch forms.
 
 
-def _with_target(target: DataFrame | None, staged: DataFrame, columns: Sequence[str], extra: Sequence[str]) -> DataFrame:
-    rows = staged.select(*columns, *extra, BATCH)
-    if target is None:
-        return rows
-    old = target.select(
-        *columns,
-        *[F.lit(None).cast(staged.schema[c].dataType).alias(c) for c in extra],
-        F.lit(TARGET_BATCH).cast("bigint").alias(BATCH),
-    )
-    return old.unionByName(rows)
+def _from_target(target: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows of the existing state as those of the earliest batch."""
+    return target.select(*columns, F.lit(TARGET_BATCH).cast("bigint").alias(BATCH))
 
 
-def full_refresh_batches(
-    target: DataFrame | None, staged: DataFrame, columns: Sequence[str]
-) -> DataFrame:
-    """The rows of the greatest batch that staged any row; the target when none did."""
-    rows = _with_target(target, staged, columns, [])
-    last = rows.agg(F.max(BATCH).alias("_last"))
-    return rows.join(last, F.col(BATCH) == F.col("_last"), "left_semi").select(*columns)
+def _lasting(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Versions that stand from their batch on."""
+    return rows.select(*columns, F.col(BATCH).alias(FROM_BATCH), F.lit(None).cast("bigint").alias(UNTIL_BATCH))
+
+
+def _next_batch_of(keys: Sequence[str]) -> Column:
+    """The next later batch that has rows of the same key."""
+    w = Window.partitionBy(*keys).orderBy(BATCH).rangeBetween(1, Window.unboundedFollowing)
+    return F.min(BATCH).over(w)
+
+
+def refresh_versions(target: DataFrame | None, staged: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``full_refresh`` by every batch of ``staged``: rows stand until the next batch that staged any."""
+    rows = staged.select(*columns, BATCH)
+    if target is not None:
+        rows = _from_target(target, columns).unionByName(rows)
+    # one row per batch
+    steps = rows.select(BATCH).distinct().withColumn(UNTIL_BATCH, F.lead(BATCH).over(Window.orderBy(BATCH)))
+    return rows.join(steps, BATCH).select(*columns, F.col(BATCH).alias(FROM_BATCH), UNTIL_BATCH)
 
 
-def upsert_batches(
+def upsert_versions(
     target: DataFrame | None,
     staged: DataFrame,
     keys: Sequence[str],
@@ -160,117 +170,71 @@ def upsert_batches(
     order_by: Sequence[Column] = (),
     columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Apply ``upsert`` for every batch of ``staged`` in ascending ``batch_id``, in one pass.
+    """``upsert`` by every batch of ``staged``.
 
-    Per non-null key the result is the rows of its first batch (the target,
-    if it has the key), with ``cols`` taken from the chosen row of the latest
-    later batch. Rows with a null key are all kept and never updated.
+    A key's rows are those of its first batch (the target, if it has the key);
+    each later batch with the key gives them new versions with ``cols`` from
+    its chosen row. Rows with a null key all stay and are never updated.
     """
     columns = list(columns or [c for c in staged.columns if c != BATCH])
-    extra = [c for c in staged.columns if c not in columns and c != BATCH]
-    rows = _with_target(target, staged, columns, extra)
-    keyed = rows.where(_key_not_null(keys))
-    unkeyed = rows.where(~_key_not_null(keys)).select(*columns)
-
-    w = (
-        Window.partitionBy(*keys)
-        .orderBy(F.col(BATCH).desc(), *_update_order(cols, order_by))
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = staged
+    if target is not None:
+        rows = staged.unionByName(_from_target(touched_rows(target, staged, keys), columns), allowMissingColumns=True)
+    keyed = rows.where(_key_not_null(keys)).withColumns(
+        {UNTIL_BATCH: _next_batch_of(keys), "_first": F.min(BATCH).over(Window.partitionBy(*keys))}
     )
-    latest = F.first(F.struct(F.col(BATCH).alias("b"), *[F.col(c) for c in cols])).over(w)
-    framed = keyed.select(
-        *columns, BATCH, F.min(BATCH).over(w).alias("_first"), latest.alias("_latest")
-    ).where(F.col(BATCH) == F.col("_first"))
-    later = F.col("_latest.b") > F.col("_first")
-    result = framed.select(
-        *[
-            F.when(later, F.col(f"_latest.{c}")).otherwise(F.col(c)).alias(c)
-            if c in cols
-            else F.col(c)
-            for c in columns
-        ]
+    steps = choose_one_per_key(keyed, [*keys, BATCH], cols, order_by).select(
+        *keys, F.col(BATCH).alias(FROM_BATCH), UNTIL_BATCH, *[F.col(c).alias(f"_new_{c}") for c in cols]
     )
-    return result.unionByName(unkeyed)
+    inserted = keyed.where(F.col(BATCH) == F.col("_first")).select(*columns, "_first")
+    updated = F.col(FROM_BATCH) > F.col("_first")
+    versions = inserted.join(steps, list(keys)).select(
+        *[F.when(updated, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in cols else F.col(c) for c in columns],
+        FROM_BATCH,
+        UNTIL_BATCH,
+    )
+    versions = versions.unionByName(_lasting(staged.where(~_key_not_null(keys)), columns))
+    if target is None:
+        return versions
+    return versions.unionByName(_lasting(_from_target(delete_matched(target, staged, keys), columns), columns))
 
 
-def replace_by_key_batches(
-    target: DataFrame | None,
-    staged: DataFrame,
-    keys: Sequence[str],
-    columns: Sequence[str] | None = None,
+def replace_versions(
+    target: DataFrame | None, staged: DataFrame, keys: Sequence[str], columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """Apply ``replace_by_key`` for every batch in one pass.
+    """``replace_by_key`` by every batch of ``staged``: a key's rows stand until the next batch that has the key.
 
-    Per non-null key: the rows of the latest batch that staged the key (the
-    target's rows if no batch did). Null-key rows accumulate from every batch.
+    Rows with a null key all stay.
     """
     columns = list(columns or [c for c in staged.columns if c != BATCH])
-    rows = _with_target(target, staged, columns, [])
-    keyed = rows.where(_key_not_null(keys))
-    unkeyed = rows.where(~_key_not_null(keys)).select(*columns)
-    w = Window.partitionBy(*keys)
-    latest = keyed.withColumn("_last", F.max(BATCH).over(w)).where(
-        F.col(BATCH) == F.col("_last")
-    )
-    return latest.select(*columns).unionByName(unkeyed)
+    rows = staged.select(*columns, BATCH)
+    if target is not None:
+        rows = rows.unionByName(_from_target(touched_rows(target, staged, keys), columns))
+    keyed = rows.where(_key_not_null(keys)).withColumn(UNTIL_BATCH, _next_batch_of(keys))
+    versions = keyed.select(*columns, F.col(BATCH).alias(FROM_BATCH), UNTIL_BATCH)
+    versions = versions.unionByName(_lasting(staged.where(~_key_not_null(keys)), columns))
+    if target is None:
+        return versions
+    return versions.unionByName(_lasting(_from_target(delete_matched(target, staged, keys), columns), columns))
 
 
 # ---------------------------------------------------------------------------
-# Row counts of the state after each batch, without materialising every state.
-
-
-def _cumulative(per_batch: DataFrame, prior: int, value: str) -> DataFrame:
-    """rows_after = prior + running sum of ``value`` over ascending batch_id (one row per batch)."""
-    w = Window.orderBy(BATCH).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return per_batch.select(
-        BATCH, (F.lit(prior) + F.sum(value).over(w)).cast("bigint").alias("rows_after")
-    )
-
-
-def upsert_rows_after(
-    target: DataFrame | None, staged: DataFrame, keys: Sequence[str], batches: DataFrame, prior: int
-) -> DataFrame:
-    """Row count after each batch of an upsert: rows of new or null keys are the only ones added."""
-    rows = _with_target(target, staged, list(keys), [])
-    first = F.min(BATCH).over(Window.partitionBy(*keys))
-    inserted = (
-        rows.withColumn("_first", first)
-        .where(F.col(BATCH) != F.lit(TARGET_BATCH))
-        .withColumn(
-            "_ins",
-            F.when(~_key_not_null(keys), F.lit(1))
-            .when(F.col(BATCH) == F.col("_first"), F.lit(1))
-            .otherwise(F.lit(0)),
-        )
-    )
-    added = inserted.groupBy(BATCH).agg(F.sum("_ins").alias("_added"))
-    per_batch = batches.join(added, BATCH, "left").fillna(0, ["_added"])
-    return _cumulative(per_batch, prior, "_added")
+# Reading versions.
 
 
-def replace_rows_after(
-    target: DataFrame | None, staged: DataFrame, keys: Sequence[str], batches: DataFrame, prior: int
-) -> DataFrame:
-    """Row count after each batch of replace-by-key: a key's count changes to its newest batch's."""
-    rows = _with_target(target, staged, list(keys), [])
-    counts = rows.groupBy(*keys, BATCH).agg(F.count(F.lit(1)).alias("_n"))
-    keyed = counts.where(_key_not_null(keys))
-    prev = F.lag("_n", 1, 0).over(Window.partitionBy(*keys).orderBy(BATCH))
-    deltas = keyed.withColumn("_delta", F.col("_n") - prev).select(BATCH, "_delta").unionByName(
-        counts.where(~_key_not_null(keys)).select(BATCH, F.col("_n").alias("_delta"))
-    )
-    changed = (
-        deltas.where(F.col(BATCH) != F.lit(TARGET_BATCH))
-        .groupBy(BATCH)
-        .agg(F.sum("_delta").alias("_change"))
-    )
-    per_batch = batches.join(changed, BATCH, "left").fillna(0, ["_change"])
-    return _cumulative(per_batch, prior, "_change")
+def state_after(versions: DataFrame, batch: int | None = None) -> DataFrame:
+    """The rows that stood after ``batch``, by default after the last."""
+    until = F.col(UNTIL_BATCH)
+    stands = until.isNull() if batch is None else (F.col(FROM_BATCH) <= batch) & (until.isNull() | (until > batch))
+    return versions.where(stands).drop(FROM_BATCH, UNTIL_BATCH)
 
 
-def refresh_rows_after(staged_counts: DataFrame, batches: DataFrame, prior: int) -> DataFrame:
-    """Row count after each batch of a full refresh: the newest non-empty batch's count."""
-    per_batch = batches.join(staged_counts, BATCH, "left")
-    w = Window.orderBy(BATCH).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    last = F.last(F.when(F.col("rows_staged") > 0, F.col("rows_staged")), ignorenulls=True).over(w)
-    return per_batch.select(BATCH, F.coalesce(last, F.lit(prior)).cast("bigint").alias("rows_after"))
+def rows_after_each(versions: DataFrame, batches: DataFrame) -> DataFrame:
+    """(batch_id, rows_after) for every batch of ``batches``, from how many rows each batch began and ended."""
+    began = versions.groupBy(F.col(FROM_BATCH).alias(BATCH)).agg(F.count(F.lit(1)).alias("_change"))
+    ended = versions.where(F.col(UNTIL_BATCH).isNotNull()).groupBy(F.col(UNTIL_BATCH).alias(BATCH))
+    none = batches.select(BATCH, F.lit(0).cast("bigint").alias("_change"))
+    changes = began.unionByName(ended.agg((-F.count(F.lit(1))).alias("_change"))).unionByName(none)
+    running = F.sum("_change").over(Window.orderBy(BATCH))  # one row per batch
+    totals = changes.groupBy(BATCH).agg(F.sum("_change").alias("_change")).select(BATCH, running.alias("rows_after"))
+    return totals.join(batches, BATCH, "left_semi")

@@ -7,6 +7,9 @@ is filled under a temporary name and then renamed, never over an existing one,
 so publishing is a single atomic rename and readers never see a partly written
 state. A failed write
 leaves the previous manifest current. This assumes a single writer per table.
+
+A state can carry row versions (``operators.merge``). Then rows that later
+batches ended lie in a folder of their own, which reads of the current state skip.
 """
 
 from __future__ import annotations
@@ -18,6 +21,12 @@ from dataclasses import dataclass
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from dimforge.operators.merge import FROM_BATCH, UNTIL_BATCH, state_after
+
+# Partition column of row versions: 1 where a later batch ended the row.
+ENDED = "_ended"
 
 
 @dataclass(frozen=True)
@@ -27,6 +36,7 @@ class Manifest:
     version_path: str
     rows: int
     last_batch_id: int | None
+    schema: str | None = None
 
 
 @dataclass(frozen=True)
@@ -59,55 +69,41 @@ class TableStore:
         found = ((s.getPath().getName(), s.getLen()) for s in self._fs.listStatus(folder))
         return sorted(name for name, size in found if size and name.endswith(".json") and not name.startswith("."))
 
-    def manifest(self, table: str) -> Manifest | None:
-        """The current manifest of a table, or None when nothing was published."""
-        mdir = self._Path(self._manifest_dir(table))
-        if not self._fs.exists(mdir):
-            return None
-        committed = self._manifest_names(mdir)
-        if not committed:
-            return None
-        stream = self._fs.open(self._Path(f"{self._manifest_dir(table)}/{committed[-1]}"))
+    def _load(self, table: str, name: str) -> Manifest:
+        java = self.spark.sparkContext._jvm.java.io
+        stream = self._fs.open(self._Path(f"{self._manifest_dir(table)}/{name}"))
         try:
-            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-            )
-            text = reader.readLine()
+            data = json.loads(java.BufferedReader(java.InputStreamReader(stream, "UTF-8")).readLine())
         finally:
             stream.close()
-        data = json.loads(text)
-        return Manifest(
-            table=table,
-            seq=int(data["seq"]),
-            version_path=data["version_path"],
-            rows=int(data["rows"]),
-            last_batch_id=data.get("last_batch_id"),
-        )
+        return Manifest(table=table, **data)
 
     def manifests(self, table: str) -> list[Manifest]:
         """Every committed manifest of a table, oldest first."""
-        mdir = self._Path(self._manifest_dir(table))
-        if not self._fs.exists(mdir):
-            return []
-        out = []
-        for name in self._manifest_names(mdir):
-            stream = self._fs.open(self._Path(mdir, name))
-            try:
-                reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                    self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-                )
-                data = json.loads(reader.readLine())
-            finally:
-                stream.close()
-            out.append(
-                Manifest(table, int(data["seq"]), data["version_path"], int(data["rows"]), data.get("last_batch_id"))
-            )
-        return sorted(out, key=lambda m: m.seq)
+        folder = self._Path(self._manifest_dir(table))
+        return [self._load(table, n) for n in self._manifest_names(folder)] if self._fs.exists(folder) else []
+
+    def manifest(self, table: str) -> Manifest | None:
+        """The current manifest of a table, or None when nothing was published."""
+        folder = self._Path(self._manifest_dir(table))
+        names = self._manifest_names(folder) if self._fs.exists(folder) else []
+        return self._load(table, names[-1]) if names else None
+
+    def versions(self, manifest: Manifest) -> DataFrame:
+        """All that one manifest's publish wrote, row versions included."""
+        return self.spark.read.schema(StructType.fromJson(json.loads(manifest.schema))).parquet(manifest.version_path)
 
     def read_as_of(self, table: str, batch_id: int) -> DataFrame | None:
-        """The table as it stood once every batch up to ``batch_id`` was applied (None before its first load)."""
-        applied = [m for m in self.manifests(table) if m.last_batch_id is not None and m.last_batch_id <= batch_id]
-        return self.spark.read.parquet(applied[-1].version_path) if applied else None
+        """The table as it stood once every batch up to ``batch_id`` was applied (None if never published).
+
+        Of a table without row versions only the states that were published can be read.
+        """
+        known = self.manifests(table)
+        if not known:
+            return None
+        covering = next((m for m in known if m.last_batch_id is not None and m.last_batch_id >= batch_id), known[-1])
+        written = self.versions(covering)
+        return state_after(written, batch_id).drop(ENDED) if ENDED in written.columns else written
 
     def read(self, table: str, schema_ddl: str | None = None) -> DataFrame | None:
         """The current state of a table; None (or an empty frame of ``schema_ddl``) if unpublished."""
@@ -116,7 +112,10 @@ class TableStore:
             if schema_ddl is None:
                 return None
             return self.spark.createDataFrame([], schema_ddl)
-        return self.spark.read.parquet(m.version_path)
+        written = self.versions(m)
+        if ENDED not in written.columns:
+            return written
+        return written.where(F.col(ENDED) == 0).drop(ENDED, FROM_BATCH, UNTIL_BATCH)
 
     # -- writing -----------------------------------------------------------
     def _commit(self, table: str, payload: dict) -> None:
@@ -138,10 +137,12 @@ class TableStore:
         previous = self.manifest(table)
         version_path = f"{self.root}/{table}/v-{uuid.uuid4().hex}"
         obs = Observation(f"publish_{table}_{uuid.uuid4().hex[:8]}")
+        rows, parts = F.count(F.lit(1)), []
+        if UNTIL_BATCH in state.columns:
+            state = state.withColumn(ENDED, F.col(UNTIL_BATCH).isNotNull().cast("int"))
+            rows, parts = F.count_if(F.col(ENDED) == 0), [ENDED]
         try:
-            state.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(
-                "errorifexists"
-            ).parquet(version_path)
+            state.observe(obs, rows.alias("rows")).write.partitionBy(*parts).parquet(version_path)
             rows = int(obs.get["rows"])
             self._commit(
                 table,
@@ -150,6 +151,7 @@ class TableStore:
                     "version_path": version_path,
                     "rows": rows,
                     "last_batch_id": last_batch_id,
+                    "schema": state.schema.json(),
                 },
             )
         except Exception as exc:  # the table keeps its previous state
@@ -182,6 +184,7 @@ def advance(store: TableStore, table: str, last_batch_id: int) -> PublishOutcome
             "version_path": m.version_path,
             "rows": m.rows,
             "last_batch_id": last_batch_id,
+            "schema": m.schema,
         },
     )
     return PublishOutcome(table, "published", m.rows, last_batch_id)

@@ -17,8 +17,10 @@ Fact.OrderLines            OrderLines           aggregate, then upsert on
 =========================  ===================  ==========================================
 
 A backlog of batches is applied in one pass per table with the multi-batch
-load forms, which give the same state as applying the batches one by one, and
-each table is published atomically together with the last batch it contains.
+load forms. They write every row with the batches between which it stood, so
+the state after each single batch is kept and can be read
+(``TableStore.read_as_of``). Each table is published atomically together with
+the last batch it contains.
 That record makes the job resumable: a restart applies, per table, exactly the
 batches after the recorded one.
 
@@ -299,39 +301,19 @@ def read_staging(spark: SparkSession, path: str, schema: StructType, batches: Se
 # Loading
 
 
-def next_state(spec: TableSpec, target: DataFrame | None, source: DataFrame) -> DataFrame:
-    """The table's state after applying every batch of ``source`` (with ``batch_id``)."""
+def row_versions(spec: TableSpec, target: DataFrame | None, source: DataFrame) -> DataFrame:
+    """The table's rows through every batch of ``source`` (with ``batch_id``), each with the batches between which it stood."""
     columns = spec.column_names
     if spec.strategy == "full_refresh":
-        state = merge.full_refresh_batches(target, source, columns)
+        versions = merge.refresh_versions(target, source, columns)
     elif spec.strategy == "upsert":
         keep = [*columns, *[c for c in (SOURCE_VERSION,) if c in source.columns], BATCH]
-        state = merge.upsert_batches(
-            target, source.select(*keep), spec.keys, spec.updated, spec.order_by(), columns
-        )
+        versions = merge.upsert_versions(target, source.select(*keep), spec.keys, spec.updated, spec.order_by(), columns)
     elif spec.strategy == "replace_by_key":
-        state = merge.replace_by_key_batches(target, source, spec.keys, columns)
+        versions = merge.replace_versions(target, source, spec.keys, columns)
     else:
         raise ValueError(f"unknown load strategy {spec.strategy}")
-    return state.select(*[F.col(n).cast(t).alias(n) for n, t in spec.columns])
-
-
-def rows_after_each_batch(
-    spec: TableSpec, target: DataFrame | None, source: DataFrame, batches: DataFrame, prior: int
-) -> DataFrame:
-    """(batch_id, rows_staged, rows_after) for every batch in ``batches``."""
-    staged_counts = source.groupBy(BATCH).agg(F.count(F.lit(1)).alias("rows_staged"))
-    if spec.strategy == "full_refresh":
-        after = merge.refresh_rows_after(staged_counts, batches, prior)
-    elif spec.strategy == "upsert":
-        after = merge.upsert_rows_after(target, source, spec.keys, batches, prior)
-    else:
-        after = merge.replace_rows_after(target, source, spec.keys, batches, prior)
-    return (
-        batches.join(staged_counts, BATCH, "left")
-        .join(after, BATCH, "left")
-        .select(BATCH, F.coalesce("rows_staged", F.lit(0)).cast("bigint").alias("rows_staged"), "rows_after")
-    )
+    return versions.select(*[F.col(n).cast(t).alias(n) for n, t in spec.columns], merge.FROM_BATCH, merge.UNTIL_BATCH)
 
 
 @dataclass
@@ -360,16 +342,12 @@ def load_table(
         # The source feeds both the new state and the per-batch report.
         source = materialize(load_source(spec, staged.where(F.col(BATCH).between(lo, hi))))
         target = store.read(spec.name) if manifest else None
-        batches = spark.createDataFrame([(b,) for b in pending_ids], f"{BATCH} bigint")
-        prior = manifest.rows if manifest else 0
-        after = rows_after_each_batch(spec, target, source, batches, prior)
-        # One row per batch: small enough to keep once computed, and computed
-        # first, so that nothing can fail once the new state is live.
-        report = spark.createDataFrame(after.collect(), after.schema)
-        if manifest is not None and source.isEmpty():
+        # One row per batch, and computed first, so that nothing can fail once the new state is live.
+        counted = dict(source.groupBy(BATCH).count().collect())
+        if manifest is not None and not counted:
             outcome = advance(store, spec.name, hi)
         else:
-            outcome = store.publish(spec.name, next_state(spec, target, source), last_batch_id=hi)
+            outcome = store.publish(spec.name, row_versions(spec, target, source), last_batch_id=hi)
     except Exception as exc:  # planning failed: the table keeps its previous state
         outcome = PublishOutcome(
             spec.name,
@@ -378,11 +356,18 @@ def load_table(
             last,
             error=str(exc).splitlines()[0][:500],
         )
-        return TableRun(spec, outcome, None)
     finally:
         if source is not None:
             source.unpersist()
-    return TableRun(spec, outcome, report if outcome.status == "published" else None)
+    if outcome.status != "published":
+        return TableRun(spec, outcome, None)
+    batches = spark.createDataFrame([(b, counted.get(b, 0)) for b in pending_ids], f"{BATCH} bigint, rows_staged bigint")
+    if counted:
+        after = merge.rows_after_each(store.versions(store.manifest(spec.name)), batches.select(BATCH))
+        report = batches.join(after, BATCH)
+    else:
+        report = batches.withColumn("rows_after", F.lit(outcome.rows).cast("bigint"))
+    return TableRun(spec, outcome, report)
 
 
 def run_batches(

@@ -39,35 +39,39 @@ def _random_batches(spark, seed, n_batches=5):
     return spark.createDataFrame(rows, "batch_id bigint, k bigint, u string, f string, v bigint")
 
 
-def test_multi_batch_forms_equal_batch_by_batch_application(spark):
+def test_multi_batch_forms_keep_the_state_after_each_batch(spark):
     for seed in range(4):
         staged = _random_batches(spark, seed)
         batches = sorted(r[0] for r in staged.select("batch_id").distinct().collect())
         initial = spark.createDataFrame([(1, "a", "x"), (9, "z", "x"), (None, "n", "x")], SCHEMA)
         order = [F.col("v").desc()]
-        up = rep = initial
-        up_counts, rep_counts = [], []
+        plain = staged.select("batch_id", "k", "u", "f")
+        versions = {
+            "upsert": merge.upsert_versions(initial, staged, ["k"], ["u"], order, ["k", "u", "f"]).cache(),
+            "replace": merge.replace_versions(initial, plain, ["k"]).cache(),
+            "refresh": merge.refresh_versions(initial, plain, ["k", "u", "f"]).cache(),
+        }
+        state = dict.fromkeys(versions, initial)
+        counts = {name: [] for name in versions}
         for b in batches:
             src = staged.where(F.col("batch_id") == b)
-            up = merge.upsert(up, src.select("k", "u", "f", "v"), ["k"], ["u"], order).select("k", "u", "f")
-            rep = merge.replace_by_key(rep, src.select("k", "u", "f"), ["k"])
-            up, rep = spark.createDataFrame(up.collect(), SCHEMA), spark.createDataFrame(rep.collect(), SCHEMA)
-            up_counts.append((b, up.count()))
-            rep_counts.append((b, rep.count()))
-        closed_up = merge.upsert_batches(initial, staged, ["k"], ["u"], order, ["k", "u", "f"])
-        closed_rep = merge.replace_by_key_batches(initial, staged.select("batch_id", "k", "u", "f"), ["k"])
-        assert _rows(closed_up) == _rows(up), seed
-        assert _rows(closed_rep) == _rows(rep), seed
+            state["upsert"] = merge.upsert(state["upsert"], src.select("k", "u", "f", "v"), ["k"], ["u"], order).select("k", "u", "f")
+            state["replace"] = merge.replace_by_key(state["replace"], src.select("k", "u", "f"), ["k"])
+            state["refresh"] = merge.full_refresh(initial, src.select("k", "u", "f"))
+            for name, df in state.items():
+                rows = df.collect()
+                state[name] = spark.createDataFrame(rows, SCHEMA)
+                counts[name].append((b, len(rows)))
+                assert _rows(merge.state_after(versions[name], b)) == _rows(state[name]), (name, seed, b)
         batch_df = spark.createDataFrame([(b,) for b in batches], "batch_id bigint")
-        after_up = merge.upsert_rows_after(initial, staged, ["k"], batch_df, initial.count())
-        after_rep = merge.replace_rows_after(initial, staged.select("batch_id", "k", "u", "f"), ["k"], batch_df, initial.count())
-        assert sorted(tuple(r) for r in after_up.collect()) == up_counts
-        assert sorted(tuple(r) for r in after_rep.collect()) == rep_counts
+        for name, df in versions.items():
+            assert _rows(merge.state_after(df)) == _rows(state[name]), (name, seed)
+            assert sorted(tuple(r) for r in merge.rows_after_each(df, batch_df).collect()) == counts[name], (name, seed)
 
 
-def test_full_refresh_batches_keeps_latest_non_empty_batch(spark):
+def test_full_refresh_keeps_the_latest_non_empty_batch(spark):
     staged = spark.createDataFrame([(1, 1, "a", "x"), (2, 2, "b", "x"), (2, 3, "c", "x")], "batch_id bigint, k bigint, u string, f string")
-    out = merge.full_refresh_batches(None, staged, ["k", "u", "f"])
+    out = merge.state_after(merge.refresh_versions(None, staged, ["k", "u", "f"]))
     assert _rows(out) == [(2, "b", "x"), (3, "c", "x")]
 
 

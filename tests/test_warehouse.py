@@ -124,7 +124,8 @@ def test_table_as_of_an_earlier_batch(spark):
     W.run_batches(spark, docs, f"{root}/warehouse", f"{root}/stage", specs=[W.ORDERS], through_batch=2)
     W.run_batches(spark, docs, f"{root}/warehouse", f"{root}/stage", specs=[W.ORDERS])
     store = TableStore(spark, f"{root}/warehouse")
-    assert store.read_as_of(W.ORDERS.name, 0) is None
+    assert store.read_as_of(W.ORDERS.name, 0).isEmpty()
+    assert store.read_as_of(W.CUSTOMERS.name, 1) is None  # never published
     assert [r["OrderStatus"] for r in store.read_as_of(W.ORDERS.name, 1).collect()] == ["Created"]
     assert [r["OrderStatus"] for r in store.read_as_of(W.ORDERS.name, 2).collect()] == ["Shipped"]
     assert store.read_as_of(W.ORDERS.name, 3).count() == 2
