@@ -238,3 +238,25 @@ def rows_after_each(versions: DataFrame, batches: DataFrame) -> DataFrame:
     running = F.sum("_change").over(Window.orderBy(BATCH))  # one row per batch
     totals = changes.groupBy(BATCH).agg(F.sum("_change").alias("_change")).select(BATCH, running.alias("rows_after"))
     return totals.join(batches, BATCH, "left_semi")
+
+
+def changes(versions: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """What each batch changed in an upserted table: rows appended ('insert') or altered in ``cols`` ('update').
+
+    Rows carry their values after the batch. A matched row that keeps all its values gives nothing.
+    """
+    columns = [c for c in versions.columns if c not in (FROM_BATCH, UNTIL_BATCH)]
+    ended = versions.where(F.col(UNTIL_BATCH).isNotNull()).withColumnRenamed(UNTIL_BATCH, BATCH).drop(FROM_BATCH)
+    began = versions.where(F.col(FROM_BATCH) != TARGET_BATCH).withColumnRenamed(FROM_BATCH, BATCH).drop(UNTIL_BATCH)
+    at = [*keys, BATCH]
+    inserts = began.join(ended.select(*at), at, "left_anti")
+    # all rows of a key take the same values from a later batch
+    new = began.select(*at, *[F.col(c).alias(f"_new_{c}") for c in cols]).distinct()
+    kept = F.lit(True)
+    for c in cols:
+        kept = kept & F.col(c).eqNullSafe(F.col(f"_new_{c}"))
+    updates = ended.join(new, at).where(~kept).select(BATCH, *[F.col(f"_new_{c}").alias(c) if c in cols else F.col(c) for c in columns])
+    return (
+        inserts.select(BATCH, F.lit("insert").alias("change"), *columns)
+        .unionByName(updates.select(BATCH, F.lit("update").alias("change"), *columns))
+    )

@@ -36,6 +36,8 @@ class Manifest:
     version_path: str
     rows: int
     last_batch_id: int | None
+    # The first batch after which this state, or its row versions, hold.
+    since: int | None = None
     schema: str | None = None
 
 
@@ -101,7 +103,7 @@ class TableStore:
         known = self.manifests(table)
         if not known:
             return None
-        covering = next((m for m in known if m.last_batch_id is not None and m.last_batch_id >= batch_id), known[-1])
+        covering = next((m for m in reversed(known) if m.since is None or m.since <= batch_id), known[0])
         written = self.versions(covering)
         return state_after(written, batch_id).drop(ENDED) if ENDED in written.columns else written
 
@@ -132,8 +134,13 @@ class TableStore:
         files = hadoop.FileContext.getFileContext(self._fs.getUri(), context._jsc.hadoopConfiguration())
         files.rename(written, self._Path(f"{folder}/{name}"), no_options)
 
-    def publish(self, table: str, state: DataFrame, last_batch_id: int | None = None) -> PublishOutcome:
-        """Write ``state`` as the table's new version; on failure keep the previous one."""
+    def publish(
+        self, table: str, state: DataFrame, last_batch_id: int | None = None, since: int | None = None
+    ) -> PublishOutcome:
+        """Write ``state`` as the table's new version; on failure keep the previous one.
+
+        Row versions tell the state after every batch from ``since`` to ``last_batch_id``.
+        """
         previous = self.manifest(table)
         version_path = f"{self.root}/{table}/v-{uuid.uuid4().hex}"
         obs = Observation(f"publish_{table}_{uuid.uuid4().hex[:8]}")
@@ -151,6 +158,7 @@ class TableStore:
                     "version_path": version_path,
                     "rows": rows,
                     "last_batch_id": last_batch_id,
+                    "since": last_batch_id if since is None else since,
                     "schema": state.schema.json(),
                 },
             )
@@ -184,6 +192,7 @@ def advance(store: TableStore, table: str, last_batch_id: int) -> PublishOutcome
             "version_path": m.version_path,
             "rows": m.rows,
             "last_batch_id": last_batch_id,
+            "since": m.since,
             "schema": m.schema,
         },
     )

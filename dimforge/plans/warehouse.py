@@ -329,10 +329,16 @@ def load_table(
     spec: TableSpec,
     staged: DataFrame,
     batch_ids: Sequence[int],
+    again_from: int | None = None,
 ) -> TableRun:
-    """Apply the batches after the table's recorded one and publish the new state."""
+    """Apply the batches after the table's recorded one and publish the new state.
+
+    With ``again_from``, that batch and all later ones are applied again to the state before it.
+    """
     manifest = store.manifest(spec.name)
     last = manifest.last_batch_id if manifest else None
+    if again_from is not None and last is not None:
+        last = min(last, again_from - 1)
     pending_ids = sorted(b for b in batch_ids if last is None or b > last)
     if not pending_ids:
         return TableRun(spec, None, None)
@@ -341,13 +347,13 @@ def load_table(
     try:
         # The source feeds both the new state and the per-batch report.
         source = materialize(load_source(spec, staged.where(F.col(BATCH).between(lo, hi))))
-        target = store.read(spec.name) if manifest else None
+        target = store.read(spec.name) if again_from is None else store.read_as_of(spec.name, again_from - 1)
         # One row per batch, and computed first, so that nothing can fail once the new state is live.
         counted = dict(source.groupBy(BATCH).count().collect())
-        if manifest is not None and not counted:
+        if manifest is not None and not counted and again_from is None:
             outcome = advance(store, spec.name, hi)
         else:
-            outcome = store.publish(spec.name, row_versions(spec, target, source), last_batch_id=hi)
+            outcome = store.publish(spec.name, row_versions(spec, target, source), last_batch_id=hi, since=lo)
     except Exception as exc:  # planning failed: the table keeps its previous state
         outcome = PublishOutcome(
             spec.name,
@@ -401,12 +407,55 @@ def run_batches(
     needed = sorted({spec.staging for spec in specs})
     staged = write_staging(spark, docs, stage_root, compat=compat, names=needed, batches=batch_ids)
     runs = in_parallel(lambda spec: load_table(spark, store, spec, staged[spec.staging], batch_ids), list(specs))
+    if raise_on_failure:
+        _require_published(runs)
+    return runs
+
+
+def _require_published(runs: Sequence[TableRun]) -> None:
     failed = [r.spec.name for r in runs if r.outcome and r.outcome.status != "published"]
-    if failed and raise_on_failure:
+    if failed:
         raise RuntimeError(f"tables failed to load: {', '.join(failed)}")
+
+
+def replace_batches(spark: SparkSession, corrected: DataFrame, warehouse_root: str, stage_root: str) -> list[TableRun]:
+    """Put corrected copies in the place of landed batches, and apply them and every later batch again.
+
+    ``corrected`` holds whole batches. Their staging rows and quarantine are
+    replaced; a batch that never landed before takes its place in the order.
+    The warehouse starts from its state before the first corrected batch, so
+    earlier batches are neither staged nor applied again.
+    """
+    corrected_ids = [r[0] for r in corrected.select(BATCH).distinct().collect()]
+    if not corrected_ids:
+        return []
+    first = min(corrected_ids)
+    schemas_of = {name: df.schema for name, df in write_staging(spark, corrected, stage_root, batches=corrected_ids).items()}
+    landed = spark.read.parquet(f"{stage_root}/_checked").select(F.col(BATCH).cast("bigint")).where(F.col(BATCH) >= first)
+    pending = [r[0] for r in landed.distinct().collect()]
+    store = TableStore(spark, warehouse_root)
+
+    def load(spec: TableSpec) -> TableRun:
+        staged = read_staging(spark, f"{stage_root}/{spec.staging}", schemas_of[spec.staging], pending)
+        return load_table(spark, store, spec, staged, pending, again_from=first)
+
+    runs = in_parallel(load, WAREHOUSE_TABLES)
+    _require_published(runs)
     return runs
 
 
+def load_batch_folders(spark: SparkSession, path: str, warehouse_root: str, stage_root: str) -> list[TableRun]:
+    """Load order files from ``path/batch_id=<n>/``, each one JSON array of documents, into all warehouse tables.
+
+    Documents with null containers are quarantined. A file that is no JSON fails the run.
+    """
+    reader = spark.read.schema(schemas.document_schema()).option("multiLine", True).option("mode", "FAILFAST")
+    docs = reader.json(path).withColumns(
+        {BATCH: F.col(BATCH).cast("bigint"), "received_at": F.col("_metadata.file_modification_time")}
+    )
+    return run_batches(spark, docs, warehouse_root, stage_root)
+
+
 def load_order_files(
     spark: SparkSession, path: str, batch_id: int, warehouse_root: str, stage_root: str, layout: str = "array"
 ) -> list[TableRun]:
