@@ -8,23 +8,40 @@ inferred.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimforge.sources.json_feed import with_validation
 
 
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of text files with their place in the file.
+
+    A file is read in blocks. Lines of one block have consecutive ids, and the
+    line counts of the blocks before it, one row each, give where it starts.
+    """
+    block = ["file_name", "_block"]
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"),
+        F.col("value").alias("payload"),
+    )
+    blocks = lines.groupBy(*block).agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    through = F.sum("_lines").over(Window.partitionBy("file_name").orderBy("_block"))
+    starts = blocks.select(*block, "_first", (through - F.col("_lines")).alias("_start"))
+    return lines.join(starts, block).select("file_name", (F.col("_id") - F.col("_first") + F.col("_start")).alias("_pos"), "payload")
+
+
 def document_texts(spark: SparkSession, path: str, layout: str = "array") -> DataFrame:
-    """One row per document text with its ``file_name`` and position ``line_no`` (from 1).
+    """One row per document text with its ``file_name`` and position ``_pos`` (from 0).
 
     ``layout`` is 'array' for files holding one JSON array, or 'lines' for
     JSON Lines. An array file that does not parse as an array gives one row
     with a null payload, which validation reports as malformed.
     """
     if layout == "lines":
-        raw = spark.read.text(path).withColumn("file_name", F.input_file_name())
-        w_pos = F.monotonically_increasing_id()
-        return raw.select("file_name", w_pos.alias("_pos"), F.col("value").alias("payload"))
+        return _numbered_lines(spark, path)
     if layout != "array":
         raise ValueError("layout must be 'array' or 'lines'")
     files = spark.read.text(path, wholetext=True).withColumn("file_name", F.input_file_name())

@@ -118,6 +118,22 @@ def test_read_json_array_file(spark, tmp_path):
     assert [(r["position"], list(map(tuple, r["violations"]))) for r in rejected.collect()] == [(2, [("missing", "warehouseId")])]
 
 
+def test_rejected_json_lines_are_reported_with_their_line(spark, tmp_path):
+    lines = [json.dumps(document(i), ensure_ascii=False) for i in range(1, 401)]
+    lines[0] = lines[122] = lines[398] = "{"
+    (tmp_path / "a.jsonl").write_text("\n".join(lines), encoding="utf-8")
+    (tmp_path / "b.jsonl").write_text("\n".join(lines[1:]), encoding="utf-8")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")  # several blocks a file
+    try:
+        docs, rejected = read_documents(spark, str(tmp_path), "lines")
+        found = sorted((r.file_name[-7:], r.position) for r in rejected.collect())
+        assert found == [("a.jsonl", 1), ("a.jsonl", 123), ("a.jsonl", 399), ("b.jsonl", 122), ("b.jsonl", 398)]
+        assert docs.count() == 794
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_table_as_of_an_earlier_batch(spark):
     docs = landed(spark, [(1, document(1)), (2, document(1, lmd=1728549812001, status="Shipped")), (3, document(2))])
     root, _ = _run(spark, docs, specs=[W.ORDERS], through_batch=1)
