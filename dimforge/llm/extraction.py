@@ -1,32 +1,30 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host are printed from the same template. A few of them are
-aligned by simple tree matching: blocks whose text stays the same belong to
-the template, and blocks whose text varies are slots. Every page of the host is
-then aligned with that wrapper, and what falls into the slots is content,
-except where an element or its name shows a menu, advert or the like. Where the
-slots lie in an article element, or nearly all their text in one block, that
-element is one slot as a whole, so a line that many articles share isn't taken
-for template.
+Pages of one host are printed from the same template. The wrapper of a host is
+what its pages have in common: texts that stand in the same kind of place on
+nearly all of them belong to the template, and every other text fills a slot.
+What fills the slots is content, except where an element or its name shows a
+menu, advert or the like. A heading, paragraph, cell or list item that all pages
+share is content too where others beside it vary, as labels and recurring lines
+of articles do. Article and main elements are only a hint: they choose the text
+where there is no other page to compare with.
 """
 
 from __future__ import annotations
 
-import json
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from hashlib import blake2b
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimforge.llm.batches import arrow_schema
-from dimforge.llm.dom import Block, align, own_text, read
+from dimforge.llm.dom import Block, read
 
-#: Pages from which a host's wrapper is induced, at most.
-WRAPPER_PAGES = 8
-#: A block with this share of the varying text is the article of a page without article elements.
-SLOT_SHARE = 0.9
+#: A text on this share of a host's different pages, and on two at least, belongs to the template.
+TEMPLATE_SHARE = 0.9
 OUTSIDE = frozenset(("head", "nav", "footer", "aside", "form", "dialog", "menu", "figure"))
 #: Words in a class, id or role that show that a block isn't part of the article.
 OUTSIDE_NAMES = frozenset((
@@ -34,6 +32,10 @@ OUTSIDE_NAMES = frozenset((
     "cookie", "cookies", "disqus", "footer", "gdpr", "login", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup",
     "promo", "recommended", "related", "respond", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 ))
+#: Elements that are lines of the group around them; every other block is a group of its own.
+LINES = frozenset(("p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "td", "th", "thead", "tbody", "tfoot", "caption", "figcaption", "blockquote", "pre"))
+
+PIECES = "array<struct<mark: long, part: int, linked: boolean, article: boolean, text: string>>"
 
 
 def outside(block: Block, in_article: bool = False) -> bool:
@@ -41,122 +43,67 @@ def outside(block: Block, in_article: bool = False) -> bool:
     return block.tag in OUTSIDE or not OUTSIDE_NAMES.isdisjoint(block.names) or (not in_article and block.tag == "header")
 
 
-FIXED, ARTICLE = 1, 2
-
-
-@dataclass
-class Wrapper:
-    """The blocks of a host's pages; ``marks`` tells which always have the same text and which hold the article."""
-
-    tree: Block
-    marks: dict[int, int]
-
-    def dump(self) -> str:
-        def pack(b: Block) -> list:
-            return [b.tag, sorted(b.names), self.marks.get(id(b), 0), [pack(x) for x in b.blocks]]
-
-        return json.dumps(pack(self.tree))
+def _digest(*parts: bytes) -> bytes:
+    return blake2b(b"\0".join(parts), digest_size=8).digest()
 
-    @staticmethod
-    def load(text: str) -> Wrapper:
-        marks: dict[int, int] = {}
 
-        def unpack(packed: list) -> Block:
-            block = Block(packed[0], frozenset(packed[1]))
-            block.blocks = [unpack(x) for x in packed[3]]
-            if packed[2]:
-                marks[id(block)] = packed[2]
-            return block
+def pieces_of(html: str | None) -> list[dict]:
+    """The text runs of a page in order, without those of menus and the like.
 
-        return Wrapper(unpack(json.loads(text)), marks)
-
-
-def induce(pages: list[str | None]) -> Wrapper:
-    """Align all pages with the one that has most blocks.
-
-    If no page differs from it outside the marked blocks, as with a single page or with
-    copies of one, nothing is known to be fixed.
+    ``mark``: a hash of the text and of the elements around it. ``part``: the
+    group that the text is a line of, 0 for the page itself. ``linked``:
+    whether most of the block's text is in links. ``article``: whether an
+    article or main element is around it.
     """
-    trees = [read(p) for p in pages]
-
-    def count(block: Block) -> int:
-        return 1 + sum(map(count, block.blocks))
-
-    base = max(trees, key=count)
-    seen: dict[int, list[str]] = {}
-    for tree in trees:
-        if tree is not base:
-            for block, other in align(base, tree):
-                seen.setdefault(id(block), []).append(own_text(other))
-    fixed, varying, waiting = set(), {}, [base]
+    found: list[dict] = []
+    groups = 0
+    waiting: list[tuple] = [(read(html), b"", 0, False)]
     while waiting:
-        block = waiting.pop()
-        if outside(block):
+        block, path, part, article = waiting.pop()
+        if isinstance(block, str):
+            found.append({"mark": int.from_bytes(_digest(path, block.encode("utf-8", "replace")), "big", signed=True), "part": part, "linked": article[0], "article": article[1], "text": block})
             continue
-        waiting += block.blocks
-        text = own_text(block)
-        if text and (others := seen.get(id(block))):
-            if all(t == text for t in others):
-                fixed.add(id(block))
-            else:
-                varying[id(block)] = len(text)
-    marks = {i: FIXED for i in fixed} if varying else {}
-    articles = _find_articles(base)
-    teasers = [b for b in articles if marks and all(id(x) in fixed or not own_text(x) for x in _below(b))]
-    marks |= {id(b): FIXED if b in teasers and len(teasers) < len(articles) else ARTICLE for b in articles}
-    if varying and not articles:
-        slot = base
-        while inner := next((b for b in slot.blocks if b.blocks and sum(varying.get(id(x), 0) for x in _below(b)) >= SLOT_SHARE * sum(varying.values())), None):
-            slot = inner
-        if slot is not base:
-            marks[id(slot)] = ARTICLE
-    return Wrapper(base, marks)
-
-
-def _below(block: Block) -> list[Block]:
-    return [block, *(x for b in block.blocks for x in _below(b))]
-
-
-def _find_articles(block: Block) -> list[Block]:
-    """The outermost article or main elements that aren't inside a menu or the like."""
-    found, waiting = [], [block]
-    while waiting:
-        b = waiting.pop()
-        if b.tag in ("article", "main") and not outside(b):
-            found.append(b)
-        elif not outside(b):
-            waiting += reversed(b.blocks)
+        linked = block.linked * 2 > sum(len(x) for x in block.content if isinstance(x, str))
+        inner: list[tuple] = []
+        run: list[str] = []
+        for piece in [*block.content, None]:
+            if isinstance(piece, str):
+                run.append(piece)
+                continue
+            if text := " ".join("".join(run).split()):
+                inner.append((text, path, part, (linked, article)))
+            run = []
+            if piece is not None and not outside(piece, article):
+                if piece.tag not in LINES:
+                    groups += 1
+                inner.append((piece, _digest(path, piece.tag.encode(), *(n.encode() for n in sorted(piece.names))), part if piece.tag in LINES else groups, article or piece.tag in ("article", "main")))
+        waiting += reversed(inner)
     return found
 
 
-def main_text(html: str | None, wrapper: Wrapper | None = None) -> str:
-    """The article's blocks in page order, joined by single spaces; empty if there are none."""
-    tree = read(html)
-    out: list[str] = []
+def main_text(pieces: list[dict], template: set[int] | None = None) -> str:
+    """The content among a page's pieces, joined by single spaces; empty if there is none.
 
-    def collect(block: Block, dropped: set[int], in_article: bool) -> None:
-        run: list[str] = []
-        if id(block) in dropped or (not in_article and block.linked * 2 > sum(len(x) for x in block.content if isinstance(x, str))):
-            pieces = block.blocks
-        else:
-            pieces = block.content
-        for piece in pieces:
-            if isinstance(piece, str):
-                run.append(piece)
-            elif not outside(piece, in_article):
-                out.extend("".join(run).split())
-                run = []
-                collect(piece, dropped, in_article)
-        out.extend("".join(run).split())
-
-    marks = {id(a): wrapper.marks.get(id(b), 0) for a, b in align(tree, wrapper.tree)} if wrapper else {}
-    articles = _find_articles(tree) or [b for b in _below(tree) if marks.get(id(b)) == ARTICLE]
-    slots = [a for a in articles if marks.get(id(a)) != FIXED] or articles
-    for slot in slots:
-        collect(slot, set(), True)
-    if not out:
-        collect(tree, {i for i, mark in marks.items() if mark == FIXED}, False)
-    return " ".join(out)
+    ``template`` holds the marks of the wrapper's constant texts, and is None
+    if the page has no other to be compared with. Article elements are no hint
+    if a single group beside them has over twice their text.
+    """
+    slots = pieces
+    if template:
+        varying = {p["part"] for p in pieces if p["part"] and not p["linked"] and p["mark"] not in template}
+        slots = [p for p in pieces if p["mark"] not in template or (p["part"] in varying and not p["linked"])]
+    inside, beside = 0, Counter()
+    for p in slots:
+        if p["article"]:
+            inside += len(p["text"])
+        elif not p["linked"]:
+            beside[p["part"]] += len(p["text"])
+    hinted = inside > 0 and 2 * inside >= max(beside.values(), default=0)
+    if template is None and hinted:
+        chosen = [p for p in slots if p["article"]]
+    else:
+        chosen = [p for p in slots if not p["linked"] or (p["article"] and hinted)]
+    return " ".join(p["text"] for p in chosen or [p for p in pieces if p["article"]])
 
 
 def host_of(url: str = "url"):
@@ -164,46 +111,41 @@ def host_of(url: str = "url"):
     return F.coalesce(F.lower(F.regexp_extract(url, r"^.*?://([^/?#]*)", 1)), F.lit(""))
 
 
-def induce_wrappers(pages: DataFrame, wrapper_pages: int = WRAPPER_PAGES) -> DataFrame:
-    """``host`` and ``wrapper`` for every host of ``pages`` (``page_id``, ``url``, ``html``).
+def induce_wrappers(pages: DataFrame) -> DataFrame:
+    """``host`` and ``template``, the marks of the constant texts, for every host with two different pages.
 
-    Each host's wrapper comes from its ``wrapper_pages`` pages with the
-    smallest hash, which tasks choose before any page moves.
+    ``pages`` has ``host`` and ``marks``. All pages count, copies of one once.
+    A template is at most a little longer than a page.
     """
-    some = Window.partitionBy("host").orderBy("place", "page_id")
-    chosen = (
-        pages.select(host_of().alias("host"), "page_id", "html", F.xxhash64("page_id", "url").alias("place"))
-        .withColumn("nth", F.row_number().over(some)).where(F.col("nth") <= wrapper_pages)
-    )
-    schema = arrow_schema("host string, wrapper string")
-
-    def learn(key: tuple, rows: pa.Table) -> pa.Table:
-        ordered = rows.sort_by("nth").column("html").to_pylist()
-        return pa.Table.from_pylist([{"host": key[0].as_py(), "wrapper": induce(ordered).dump()}], schema=schema)
-
-    return chosen.select("host", "html", "nth").groupBy("host").applyInArrow(learn, "host string, wrapper string")
+    different = pages.where(F.size("marks") > 0).select("host", F.array_sort(F.array_distinct("marks")).alias("marks")).distinct()
+    size = different.groupBy("host").agg(F.count("*").alias("n_pages")).where("n_pages > 1")
+    texts = different.select("host", F.explode("marks").alias("mark")).groupBy("host", "mark").agg(F.count("*").alias("n")).where("n > 1")
+    constant = texts.join(size, "host").where(F.col("n") >= TEMPLATE_SHARE * F.col("n_pages")).groupBy("host").agg(F.collect_list("mark").alias("template"))
+    return size.join(constant, "host", "left").select("host", F.coalesce("template", F.array().cast("array<long>")).alias("template"))
 
 
-def extract(pages: DataFrame, wrapper_pages: int = WRAPPER_PAGES) -> DataFrame:
+def extract(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and ``text`` of every row.
 
     Null, empty and text-free pages have an empty text. Pages without a host
     share one wrapper. Repeated rows are kept.
     """
+    read_fields = f"page_id long, url string, host string, pieces {PIECES}"
     fields = "page_id long, url string, text string"
-    schema = arrow_schema(fields)
+    read_schema, schema = arrow_schema(read_fields), arrow_schema(fields)
+
+    def take_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pieces = pa.array([pieces_of(html) for html in batch.column("html").to_pylist()], read_schema.field("pieces").type)
+            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), batch.column("host"), pieces], schema=read_schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str | None, Wrapper | None] = {None: None}
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = []
-            for html, wrapper in zip(batch.column("html").to_pylist(), batch.column("wrapper").to_pylist(), strict=True):
-                if wrapper not in known:
-                    if len(known) > 1000:
-                        known = {None: None}
-                    known[wrapper] = Wrapper.load(wrapper)
-                texts.append(main_text(html, known[wrapper]))
+            templates = (None if t is None else set(t) for t in batch.column("template").to_pylist())
+            texts = [main_text(p, t) for p, t in zip(batch.column("pieces").to_pylist(), templates, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], schema=schema)
 
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"))
-    return rows.withColumn("host", host_of()).join(induce_wrappers(rows, wrapper_pages), "host", "left").select("page_id", "url", "html", "wrapper").mapInArrow(run, fields)
+    apart = rows.withColumn("host", host_of()).select("page_id", "url", "host", "html").mapInArrow(take_apart, read_fields)
+    wrappers = induce_wrappers(apart.select("host", F.col("pieces.mark").alias("marks")))
+    return apart.join(wrappers, "host", "left").select("page_id", "url", "pieces", "template").mapInArrow(choose, fields)

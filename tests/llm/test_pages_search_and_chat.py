@@ -35,6 +35,19 @@ def test_constant_blocks_are_template_and_slots_are_content(spark):
     assert (text[40], text[41], text[42], text[43]) == ("", "", "cut off", "plain a < b")
 
 
+def test_slots_choose_the_text_beside_and_inside_article_elements(spark):
+    def beside(n):
+        return f"<div>Our site</div><div class=story><h2>Story {n}</h2><p>Long body of story {n} in a plain block.</p></div><article><a href=/>Next: {n + 1}</a></article>"
+
+    def inside(n):
+        return f"<main><div class=hint>Prices include tax.</div><h1>Lamp {n}</h1><p>Lamp {n} is bright.</p><table><tr><td>Watts<td>{n}</table></main>"
+
+    rows = [(i, "http://a.com/", beside(i)) for i in range(5)] + [(10 + i, "http://b.com/", inside(i)) for i in range(5)]
+    text = {r.page_id: r.text for r in extraction.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert text[3] == "Story 3 Long body of story 3 in a plain block."
+    assert text[13] == "Lamp 3 Lamp 3 is bright. Watts 3"
+
+
 def test_tree_matching_finds_the_largest_ordered_match():
     def size(a, b):
         if a.key != b.key:
