@@ -1,8 +1,9 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host are printed from the same template. The wrapper of a host is
-what its pages have in common: texts that stand in the same kind of place on
-nearly all of them belong to the template, and every other text fills a slot.
+Pages of one host with the same layout are printed from the same template. The
+wrapper of a layout is what its pages have in common: texts that stand in the
+same kind of place on nearly all of them, or on nearly all pages of the host,
+belong to the template, and every other text fills a slot.
 What fills the slots is content, except where an element or its name shows a
 menu, advert or the like. A heading, paragraph, cell or list item that all pages
 share is content too where others beside it vary, as labels and recurring lines
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from dimforge.llm.batches import arrow_schema
 from dimforge.llm.dom import Block, read
 
-#: A text on this share of a host's different pages, and on two at least, belongs to the template.
+#: A text on this share of a layout's different pages, and on two at least, belongs to the template.
 TEMPLATE_SHARE = 0.9
 OUTSIDE = frozenset(("head", "nav", "footer", "aside", "form", "dialog", "menu", "figure"))
 #: Words in a class, id or role that show that a block isn't part of the article.
@@ -32,6 +33,8 @@ OUTSIDE_NAMES = frozenset((
     "cookie", "cookies", "disqus", "footer", "gdpr", "login", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup",
     "promo", "recommended", "related", "respond", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 ))
+#: How deep the blocks lie that tell layouts apart. Deeper ones vary with the article.
+LAYOUT_DEPTH = 3
 #: Elements that are lines of the group around them; every other block is a group of its own.
 LINES = frozenset(("p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "td", "th", "thead", "tbody", "tfoot", "caption", "figcaption", "blockquote", "pre"))
 
@@ -47,8 +50,15 @@ def _digest(*parts: bytes) -> bytes:
     return blake2b(b"\0".join(parts), digest_size=8).digest()
 
 
-def pieces_of(html: str | None) -> list[dict]:
-    """The text runs of a page in order, without those of menus and the like.
+def _number(digest: bytes) -> int:
+    return int.from_bytes(digest, "big", signed=True)
+
+
+def take_apart(html: str | None) -> tuple[int, list[dict]]:
+    """A hash of a page's layout, and its text runs in order, without those of menus and the like.
+
+    The layout is the set of groups, with their names, down to ``LAYOUT_DEPTH``
+    and outside articles. Each text run has:
 
     ``mark``: a hash of the text and of the elements around it. ``part``: the
     group that the text is a line of, 0 for the page itself. ``linked``:
@@ -56,12 +66,12 @@ def pieces_of(html: str | None) -> list[dict]:
     article or main element is around it.
     """
     found: list[dict] = []
-    groups = 0
-    waiting: list[tuple] = [(read(html), b"", 0, False)]
+    groups, layout = 0, set()
+    waiting: list[tuple] = [(read(html), b"", 0, False, 0)]
     while waiting:
-        block, path, part, article = waiting.pop()
+        block, path, part, article, depth = waiting.pop()
         if isinstance(block, str):
-            found.append({"mark": int.from_bytes(_digest(path, block.encode("utf-8", "replace")), "big", signed=True), "part": part, "linked": article[0], "article": article[1], "text": block})
+            found.append({"mark": _number(_digest(path, block.encode("utf-8", "replace"))), "part": part, "linked": article[0], "article": article[1], "text": block})
             continue
         linked = block.linked * 2 > sum(len(x) for x in block.content if isinstance(x, str))
         inner: list[tuple] = []
@@ -71,21 +81,25 @@ def pieces_of(html: str | None) -> list[dict]:
                 run.append(piece)
                 continue
             if text := " ".join("".join(run).split()):
-                inner.append((text, path, part, (linked, article)))
+                inner.append((text, path, part, (linked, article), depth))
             run = []
             if piece is not None and not outside(piece, article):
-                if piece.tag not in LINES:
+                below = _digest(path, piece.tag.encode(), *(n.encode() for n in sorted(piece.names)))
+                line = piece.tag in LINES
+                if not line:
                     groups += 1
-                inner.append((piece, _digest(path, piece.tag.encode(), *(n.encode() for n in sorted(piece.names))), part if piece.tag in LINES else groups, article or piece.tag in ("article", "main")))
+                    if not article and depth < LAYOUT_DEPTH:
+                        layout.add(below)
+                inner.append((piece, below, part if line else groups, article or piece.tag in ("article", "main"), depth + 1))
         waiting += reversed(inner)
-    return found
+    return _number(_digest(*sorted(layout))), found
 
 
-def main_text(pieces: list[dict], template: set[int] | None = None) -> str:
+def main_text(pieces: list[dict], template: set[int] = frozenset(), alone: bool = True) -> str:
     """The content among a page's pieces, joined by single spaces; empty if there is none.
 
-    ``template`` holds the marks of the wrapper's constant texts, and is None
-    if the page has no other to be compared with. Article elements are no hint
+    ``template`` holds the marks of the wrapper's constant texts. A page is
+    ``alone`` if no other of its layout can be compared with it. Article elements are no hint
     if a single group beside them has over twice their text.
     """
     slots = pieces
@@ -99,7 +113,7 @@ def main_text(pieces: list[dict], template: set[int] | None = None) -> str:
         elif not p["linked"]:
             beside[p["part"]] += len(p["text"])
     hinted = inside > 0 and 2 * inside >= max(beside.values(), default=0)
-    if template is None and hinted:
+    if alone and hinted:
         chosen = [p for p in slots if p["article"]]
     else:
         chosen = [p for p in slots if not p["linked"] or (p["article"] and hinted)]
@@ -112,40 +126,50 @@ def host_of(url: str = "url"):
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
-    """``host`` and ``template``, the marks of the constant texts, for every host with two different pages.
+    """For every ``host`` and ``layout``: ``template``, the marks of its constant texts, and whether it has a single page.
 
-    ``pages`` has ``host`` and ``marks``. All pages count, copies of one once.
-    A template is at most a little longer than a page.
+    ``pages`` has ``host``, ``layout`` and ``marks``. All pages count, copies
+    of one once. A template is at most a little longer than two pages.
     """
-    different = pages.where(F.size("marks") > 0).select("host", F.array_sort(F.array_distinct("marks")).alias("marks")).distinct()
-    size = different.groupBy("host").agg(F.count("*").alias("n_pages")).where("n_pages > 1")
-    texts = different.select("host", F.explode("marks").alias("mark")).groupBy("host", "mark").agg(F.count("*").alias("n")).where("n > 1")
-    constant = texts.join(size, "host").where(F.col("n") >= TEMPLATE_SHARE * F.col("n_pages")).groupBy("host").agg(F.collect_list("mark").alias("template"))
-    return size.join(constant, "host", "left").select("host", F.coalesce("template", F.array().cast("array<long>")).alias("template"))
+    different = pages.where(F.size("marks") > 0).select("host", "layout", F.array_sort(F.array_distinct("marks")).alias("marks")).distinct()
+    of_layout = _constant_texts(different, ["host", "layout"])
+    of_host = _constant_texts(different, ["host"]).select("host", F.col("template").alias("shared"))
+    none = F.array().cast("array<long>")
+    return of_layout.join(of_host, "host").select(
+        "host", "layout", F.array_union(F.coalesce("template", none), F.coalesce("shared", none)).alias("template"), (F.col("n_pages") == 1).alias("alone")
+    )
+
+
+def _constant_texts(different: DataFrame, keys: list[str]) -> DataFrame:
+    size = different.groupBy(*keys).agg(F.count("*").alias("n_pages"))
+    texts = different.select(*keys, F.explode("marks").alias("mark")).groupBy(*keys, "mark").agg(F.count("*").alias("n")).where("n > 1")
+    constant = texts.join(size, keys).where(F.col("n") >= TEMPLATE_SHARE * F.col("n_pages")).groupBy(*keys).agg(F.collect_list("mark").alias("template"))
+    return size.join(constant, keys, "left")
 
 
 def extract(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and ``text`` of every row.
 
     Null, empty and text-free pages have an empty text. Pages without a host
-    share one wrapper. Repeated rows are kept.
+    are compared by layout alone. Repeated rows are kept.
     """
-    read_fields = f"page_id long, url string, host string, pieces {PIECES}"
+    read_fields = f"page_id long, url string, host string, layout long, pieces {PIECES}"
     fields = "page_id long, url string, text string"
     read_schema, schema = arrow_schema(read_fields), arrow_schema(fields)
 
-    def take_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pieces = pa.array([pieces_of(html) for html in batch.column("html").to_pylist()], read_schema.field("pieces").type)
-            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), batch.column("host"), pieces], schema=read_schema)
+            apart = [take_apart(html) for html in batch.column("html").to_pylist()]
+            found = [pa.array([a[i] for a in apart], read_schema.field(name).type) for i, name in enumerate(("layout", "pieces"))]
+            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), batch.column("host"), *found], schema=read_schema)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            templates = (None if t is None else set(t) for t in batch.column("template").to_pylist())
-            texts = [main_text(p, t) for p, t in zip(batch.column("pieces").to_pylist(), templates, strict=True)]
+            columns = (batch.column(name).to_pylist() for name in ("pieces", "template", "alone"))
+            texts = [main_text(pieces, set(template or ()), alone is not False) for pieces, template, alone in zip(*columns, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], schema=schema)
 
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"))
-    apart = rows.withColumn("host", host_of()).select("page_id", "url", "host", "html").mapInArrow(take_apart, read_fields)
-    wrappers = induce_wrappers(apart.select("host", F.col("pieces.mark").alias("marks")))
-    return apart.join(wrappers, "host", "left").select("page_id", "url", "pieces", "template").mapInArrow(choose, fields)
+    apart = rows.withColumn("host", host_of()).select("page_id", "url", "host", "html").mapInArrow(prepare, read_fields)
+    wrappers = induce_wrappers(apart.select("host", "layout", F.col("pieces.mark").alias("marks")))
+    return apart.join(wrappers, ["host", "layout"], "left").select("page_id", "url", "pieces", "template", "alone").mapInArrow(choose, fields)

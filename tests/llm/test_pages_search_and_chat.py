@@ -48,6 +48,19 @@ def test_slots_choose_the_text_beside_and_inside_article_elements(spark):
     assert text[13] == "Lamp 3 Lamp 3 is bright. Watts 3"
 
 
+def test_a_rare_layout_has_its_own_wrapper(spark):
+    def common(n):
+        return f"<div class=top>News</div><div class=story><p>Story {n}</p></div>"
+
+    def rare(n):
+        return f"<div class=bar>Help pages</div><div class=answer><h1>Question {n}</h1><p>Answer {n}</p></div><div class=end>Call us at noon</div>"
+
+    rows = [(i, "http://a.com/", rare(i) if i % 100 == 7 else common(i)) for i in range(400)]
+    text = {r.page_id: r.text for r in extraction.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert text[107] == "Question 107 Answer 107"
+    assert text[8] == "Story 8"
+
+
 def test_tree_matching_finds_the_largest_ordered_match():
     def size(a, b):
         if a.key != b.key:
