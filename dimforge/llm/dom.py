@@ -7,12 +7,17 @@ from dataclasses import dataclass, field
 from html import unescape
 
 #: Elements whose text is never page text.
-RAW = frozenset(("script", "style", "noscript", "template", "title", "textarea", "svg", "math", "iframe", "object", "select", "button"))
+RAW = frozenset(("script", "style", "noscript", "template", "title", "textarea", "svg", "iframe", "object", "select", "button", "annotation", "annotation-xml"))
 VOID = frozenset(("area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"))
 INLINE = frozenset((
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q",
     "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var",
 ))
+#: Elements of formulas. Each symbol is a word of its own, so that the parts of a fraction don't run together.
+FORMULA = frozenset((
+    "math", "maction", "menclose", "merror", "mfenced", "mfrac", "mi", "mmultiscripts", "mn", "mo", "mover", "mpadded", "mphantom", "mprescripts", "mroot", "mrow", "ms",
+    "mspace", "msqrt", "mstyle", "msub", "msubsup", "msup", "mtable", "mtd", "mtext", "mtr", "munder", "munderover", "semantics",
+))
 #: An element that opens closes an open one of these names; others end where their parent does.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 SCOPES = frozenset(("ul", "ol", "dl", "table", "body", "html", "article", "main", "section", "div", "nav"))
@@ -24,13 +29,17 @@ _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 @dataclass(slots=True)
 class Block:
-    """A block element: its name, the words of its class, id and role, and text runs and blocks in page order."""
+    """A block element: its name, the words of its class, id and role, and text runs and blocks in page order.
+
+    ``labels`` holds the words of each of these attributes on its own.
+    """
 
     tag: str
     names: frozenset[str] = frozenset()
     content: list = field(default_factory=list)
     blocks: list = field(default_factory=list)
     linked: int = 0
+    labels: dict[str, frozenset[str]] = field(default_factory=dict)
 
     @property
     def key(self) -> tuple[str, frozenset[str]]:
@@ -62,6 +71,8 @@ def read(html: str | None) -> Block:
                 at = end.end() if end else len(html)
         elif tag == "br":
             stack[-1].content.append("\n")
+        elif tag in FORMULA:
+            stack[-1].content.append(" ")
         elif tag == "a":
             links = 0 if found[1] else 1
         elif tag in INLINE or tag in VOID or tag in ("html", "body"):
@@ -82,8 +93,8 @@ def read(html: str | None) -> Block:
                     break
                 if stack[i].tag in SCOPES:
                     break
-            names = frozenset(w.lower() for m in _NAMES.finditer(found[3]) for w in _PARTS.findall(m[2] or m[3] or m[4] or "")) if found[3] else frozenset()
-            block = Block(tag, names)
+            labels = {m[1].lower(): frozenset(w.lower() for w in _PARTS.findall(m[2] or m[3] or m[4] or "")) for m in _NAMES.finditer(found[3])} if found[3] else {}
+            block = Block(tag, frozenset().union(*labels.values()), labels=labels)
             stack[-1].content.append(block)
             stack[-1].blocks.append(block)
             stack.append(block)

@@ -23,16 +23,22 @@ from pyspark.sql import functions as F
 
 from dimforge.llm.batches import arrow_schema
 from dimforge.llm.dom import Block, read
+from dimforge.sources.tables import checkpoint_dir
 
 #: A text on this share of a layout's different pages, and on two at least, belongs to the template.
 TEMPLATE_SHARE = 0.9
-OUTSIDE = frozenset(("head", "nav", "footer", "aside", "form", "dialog", "menu", "figure"))
+OUTSIDE = frozenset(("head", "nav", "footer", "aside", "form", "dialog", "menu"))
 #: Words in a class, id or role that show that a block isn't part of the article.
 OUTSIDE_NAMES = frozenset((
     "ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary", "consent", "contentinfo",
     "cookie", "cookies", "disqus", "footer", "gdpr", "login", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup",
     "promo", "recommended", "related", "respond", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 ))
+#: Words that say nothing about a block's purpose beside one of OUTSIDE_NAMES.
+NEUTRAL_NAMES = frozenset((
+    "area", "bar", "block", "body", "bottom", "box", "btn", "button", "buttons", "container", "content", "even", "form", "header", "holder", "inner", "item", "items", "js", "left",
+    "links", "list", "main", "odd", "outer", "post", "posts", "primary", "right", "secondary", "section", "site", "slot", "top", "unit", "wrap", "wrapper",
+))
 #: How deep the blocks lie that tell layouts apart. Deeper ones vary with the article.
 LAYOUT_DEPTH = 3
 #: Elements that are lines of the group around them; every other block is a group of its own.
@@ -42,8 +48,18 @@ PIECES = "array<struct<mark: long, part: int, linked: boolean, article: boolean,
 
 
 def outside(block: Block, in_article: bool = False) -> bool:
-    """Whether the element or its name shows that it holds no article text. An article's own header does."""
-    return block.tag in OUTSIDE or not OUTSIDE_NAMES.isdisjoint(block.names) or (not in_article and block.tag == "header")
+    """Whether the element or its name shows that it holds no article text.
+
+    An article has a header of its own, and names its sections after what they
+    are about. So a block in it is outside only if its whole class or role says
+    so; elsewhere its whole id may say so too.
+    """
+    if block.tag in OUTSIDE or (not in_article and block.tag == "header"):
+        return True
+    return any(
+        not words.isdisjoint(OUTSIDE_NAMES) and words <= OUTSIDE_NAMES | NEUTRAL_NAMES
+        for name, words in block.labels.items() if not (in_article and name == "id")
+    )
 
 
 def _digest(*parts: bytes) -> bytes:
@@ -131,7 +147,8 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     ``pages`` has ``host``, ``layout`` and ``marks``. All pages count, copies
     of one once. A template is at most a little longer than two pages.
     """
-    different = pages.where(F.size("marks") > 0).select("host", "layout", F.array_sort(F.array_distinct("marks")).alias("marks")).distinct()
+    checkpoint_dir(pages.sparkSession)
+    different = pages.where(F.size("marks") > 0).select("host", "layout", F.array_sort(F.array_distinct("marks")).alias("marks")).distinct().checkpoint()
     of_layout = _constant_texts(different, ["host", "layout"])
     of_host = _constant_texts(different, ["host"]).select("host", F.col("template").alias("shared"))
     none = F.array().cast("array<long>")

@@ -61,6 +61,16 @@ def test_a_rare_layout_has_its_own_wrapper(spark):
     assert text[8] == "Story 8"
 
 
+def test_an_article_keeps_its_figures_formulas_and_named_sections():
+    html = (
+        "<article><h2 id=related-work>Related work</h2><section id='search-algorithms'><p id=social-history>Trees</section>"
+        "<figure><table><tr><td>7</table><figcaption>Table one</figcaption></figure><p>so <math><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac></math> holds</p>"
+        "<p class='search engine'>Engines</p><div class='share-buttons'>Tell friends</div><div role=navigation class=x>Next</div></article>"
+    )
+    assert extraction.main_text(extraction.take_apart(html)[1]) == "Related work Trees 7 Table one so x = 1 2 holds Engines"
+    assert extraction.main_text(extraction.take_apart("<div><section id=related-work>Trees</section><div id=sidebar>Links</div></div>")[1]) == "Trees"
+
+
 def test_tree_matching_finds_the_largest_ordered_match():
     def size(a, b):
         if a.key != b.key:
