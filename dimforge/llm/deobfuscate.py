@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+import unicodedata
 from collections import Counter
 
 #: Letters that a digit or sign may stand for.
@@ -27,11 +28,18 @@ SWAP_COST = 0.5
 COLLAPSE_COST = 0.5
 SPLIT_COST = 1.0
 
-_TRIM = ".,;:!?\"'()[]{}<>*&%#=~`^_-/\\|…«»“”„’"
-_SPACED = re.compile(r"(?<!\S)(?:[^\W\d_]|[0-9@$!|+])(?:[ .\-_*](?:[^\W\d_]|[0-9@$!|+])){3,}(?!\S)")
-_SUSPICIOUS = re.compile(r"[^\W\d_][0-9@$!|+(€£]+[^\W\d_]|^[0-9@$!|+(€£]{1,2}[^\W\d_]{2}|[^\W\d_]{2}[0-9@$€£]{1,2}$|([^\W\d_])\1\1")
-_SIGN_RUN = re.compile(r"([^\w\s])\1{2,}$")
-_LONGEST = 40
+#: Marks before a word, and after it. A look-alike that seldom starts a word in plain writing isn't trimmed there.
+_BEFORE, _AFTER = "(.-_*|", "(.-_*|!"
+_LETTER = r"[^\W\d_]"
+_SIGNS = r"0-9@$!|+(€£"
+_SPACED = re.compile(rf"(?<!\w)(?:{_LETTER}|[0-9@$!|+])(?:[ .\-_*](?:{_LETTER}|[0-9@$!|+])){{2,}}(?!\w)")
+_ANY_LETTER, _ANY_SIGN = re.compile(_LETTER), re.compile(rf"[{_SIGNS}]")
+_REPEATED = re.compile(rf"([a-zß-öø-ÿ])\1|({_LETTER})\2\2")
+#: Vowel signs and accents that stand after their letter.
+_MARKS = "".join(c for c in map(chr, range(0x300, 0x20000)) if unicodedata.category(c)[0] == "M")
+_TOKEN_PARTS = re.compile(rf"[\w{_SIGNS}.\-*{_MARKS}]+")
+_WORDS = re.compile(rf"{_LETTER}(?:{_LETTER}|[{_MARKS}])*")
+_READINGS_HELD, _LONGEST_HELD = 200_000, 60
 
 
 def _symbols(word: str) -> str:
@@ -61,6 +69,7 @@ class CharacterModel:
             self.bi[t[1:]] += n
             self.context[t[1]] += n
         self.known: dict[str, float] = {}
+        self.readings: dict[str, str] = {}
 
     def log_probability(self, trigram: str) -> float:
         found = self.known.get(trigram)
@@ -71,8 +80,8 @@ class CharacterModel:
         return found
 
 
-def _readings(token: str) -> list[list[tuple[str, float]]]:
-    """The lattice: for every run of one character, what it may stand for and at what price."""
+def _readings(token: str) -> list[list[tuple[str, str, float]]]:
+    """The lattice: for every run of one character, what the model and the reader see in it and at what price."""
     lattice, i = [], 0
     while i < len(token):
         c, j = token[i], i + 1
@@ -80,56 +89,71 @@ def _readings(token: str) -> list[list[tuple[str, float]]]:
             j += 1
         run = j - i
         if c in " .-_*":
-            options = [("", 0.0), (EDGE, SPLIT_COST)]
+            options = [("", "", 0.0), (EDGE, EDGE, SPLIT_COST)]
         elif c in LOOK_ALIKES:
-            options = [(OTHER * run, 0.0)]
+            options = [(OTHER * min(run, 3), c * run, 0.0)]
             for letter in LOOK_ALIKES[c]:
-                options += [(letter, SWAP_COST + COLLAPSE_COST * (run > 1))] + [(letter * 2, SWAP_COST)] * (run > 1)
+                options += [(letter, letter, SWAP_COST + COLLAPSE_COST * (run > 1))] + [(letter * 2, letter * 2, SWAP_COST)] * (run > 1)
         else:
             letter = c if c in LETTERS else OTHER
-            options = [(letter, 0.0)] if run == 1 else [(letter, COLLAPSE_COST), (letter * 2, COLLAPSE_COST * (run > 2))]
+            once, twice = (letter, c, COLLAPSE_COST * (run > 1)), (letter * 2, c * 2, COLLAPSE_COST * (run > 2))
+            options = [once] if run == 1 else [twice] if run == 2 and letter == OTHER else [once, twice]
         lattice.append(options)
         i = j
     return lattice
 
 
 def decode(token: str, model: CharacterModel) -> str:
-    """The most likely reading of a lower-case token; words in it are separated by spaces."""
+    """The most likely reading of a lower-case token; words in it are separated by spaces.
+
+    Time and memory grow with the token's length, and a run of one character counts as one.
+    """
     start = EDGE + EDGE
-    paths: dict[str, tuple[float, str]] = {start: (0.0, "")}
-    for options in [*_readings(token), [(EDGE, 0.0)]]:
-        following: dict[str, tuple[float, str]] = {}
-        for state, (score, text) in paths.items():
-            for letters, cost in options:
+    paths: dict[str, tuple[float, tuple]] = {start: (0.0, ())}
+    for options in [*_readings(token), [(EDGE, EDGE, 0.0)]]:
+        following: dict[str, tuple[float, tuple]] = {}
+        for state, (score, before) in paths.items():
+            for letters, written, cost in options:
                 at, s = state, score - cost
                 for c in letters:
                     if at != start or c != EDGE:
                         s += model.log_probability(at + c)
                         at = start if c == EDGE else at[1] + c
                 if at not in following or s > following[at][0]:
-                    following[at] = (s, text + letters)
+                    following[at] = (s, (before, written))
         paths = following
-    return max(paths.values())[1].strip()
+    (_, last), = paths.values()
+    read = []
+    while last:
+        last, written = last
+        read.append(written)
+    return "".join(reversed(read)).strip()
 
 
 def plain_word(token: str, model: CharacterModel) -> str:
-    """A lower-case token without surrounding marks, restored if its spelling looks altered.
+    """The words of a lower-case token without marks, separated by spaces and restored if their spelling may be altered.
 
-    A token without look-alikes, and without a letter three times in a row,
-    has a single reading, so it is not decoded. Nor are tokens over 40
-    characters, which are addresses and keys rather than words.
+    That is where letters stand with look-alikes, or a letter is repeated. All
+    other parts have a single reading, so they aren't decoded.
     """
-    if token.isalpha():
-        word = token
-    else:
-        word = _SIGN_RUN.sub("", token).strip(_TRIM)
-    if word.isalpha() and not (len(word) > 2 and any(a == b == c for a, b, c in zip(word, word[1:], word[2:], strict=False))):
-        return word
-    if word and len(word) <= _LONGEST and _SUSPICIOUS.search(word):
-        return decode(word, model)
-    return word
+    if token.isalpha() and not _REPEATED.search(token):
+        return token
+    found = model.readings.get(token)
+    if found is None:
+        words = []
+        for part in _TOKEN_PARTS.findall(token):
+            part = part.lstrip(_BEFORE).rstrip(_AFTER)
+            if (_ANY_SIGN.search(part) and _ANY_LETTER.search(part)) or _REPEATED.search(part):
+                part = decode(part, model)
+            words += _WORDS.findall(part)
+        found = " ".join(words)
+        if len(model.readings) >= _READINGS_HELD:
+            model.readings.clear()
+        if len(token) <= _LONGEST_HELD:
+            model.readings[token] = found
+    return found
 
 
 def spaced_words(text: str, model: CharacterModel) -> list[str]:
-    """Words hidden in a lower-case text as four or more single characters in a row."""
+    """Words hidden in a lower-case text as three or more single characters in a row."""
     return [w for m in _SPACED.finditer(text) for w in decode(m[0], model).split()]

@@ -35,6 +35,15 @@ def test_disguised_words_are_restored():
     assert spaced_words("a b or c", model) == []
 
 
+def test_every_disguise_that_the_lattice_covers_is_restored():
+    words = dict.fromkeys("the idiot stupid trash of loser and with shit ass dumb was moron letters all good".split(), 50)
+    model = CharacterModel(count_trigrams(words))
+    for written, meant in [("1d107", "idiot"), ("sh!+", "shit"), ("a$$", "ass"), ("l" + "o" * 60 + "ser", "loser"), ("idioot", "idiot"), ("letters", "letters"), ("класс", "класс")]:
+        assert plain_word(written, model) == meant
+    for written, meant in [("an a s s here", "ass"), ("so d u m b.", "dumb"), ("he (i d i o t) was", "idiot")]:
+        assert spaced_words(written, model) == [meant]
+
+
 def test_toxicity_on_held_out_documents(spark, tables):
     labels = spark.read.parquet(f"{tables}/labels.parquet").select("doc_id", "toxic")
     rows = jobs.score_toxicity(spark, tables).join(labels, "doc_id").where("held_out").toPandas()
