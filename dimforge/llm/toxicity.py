@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import heapq
 import math
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -30,14 +31,31 @@ MAX_TRAINING_DOCUMENTS = 20_000
 MAX_LEXICON = 20_000
 STEM_LENGTHS = (3, 4, 5, 6)
 LEAST_SCORE = 1.5
-_WORDS_HELD = 500_000
+_WORDS_HELD, _LONGEST_HELD = 500_000, 60
+#: Letters of scripts that put no spaces between words: Thai, Lao, Tibetan, Burmese, Khmer, kana and Han.
+_UNSPACED = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+_UNSPACED_LENGTHS = (1, 2, 3, 4)
 
 
 def stems(word: str) -> list[str]:
-    """The whole word, marked by a final "$", and its beginnings."""
+    """The whole word, marked by a final "$", and its beginnings; in scripts without spaces only these."""
+    if _UNSPACED.match(word):
+        return [word[:k] for k in _UNSPACED_LENGTHS if len(word) >= k]
     return [word + "$", *(word[:k] for k in STEM_LENGTHS if len(word) >= k)]
 
 
+def words_in(token: str, model: CharacterModel) -> list[str]:
+    """The restored words of a token. In scripts without spaces a word may start at every character."""
+    words: list[str] = []
+    for word in plain_word(token, model).split():
+        if word.isascii() or not _UNSPACED.search(word):
+            words.append(word)
+            continue
+        words += _UNSPACED.sub(" ", word).split()
+        words += [word[m.start() : m.start() + _UNSPACED_LENGTHS[-1]] for m in _UNSPACED.finditer(word)]
+    return words
+
+
 def stem_score(toxic: float, clean: float, all_toxic: float, all_clean: float) -> float:
     """Cautious log odds of a stem: its log odds less 1.5 standard errors."""
     odds = math.log((toxic + 0.5) / (all_toxic + 1)) - math.log((clean + 0.5) / (all_clean + 1))
@@ -50,19 +68,22 @@ class Lexicon:
     def __init__(self, counts: dict[str, tuple[int, int]], all_toxic: int, all_clean: int, model: CharacterModel):
         self.counts, self.totals, self.model = counts, (all_toxic, all_clean), model
         self.scores = {s: stem_score(*n, *self.totals) for s, n in counts.items()}
-        self.known: dict[str, float] = {}
+        self.known: dict[str, tuple[int, list[float]]] = {}
 
-    def word_score(self, token: str) -> float:
+    def token_scores(self, token: str) -> tuple[int, list[float]]:
+        """How many words a token has, and the scores of the telling ones."""
         found = self.known.get(token)
         if found is None:
-            found = self.restored_score(plain_word(token, self.model))
+            words = words_in(token, self.model)
+            found = len(words), [s for s in map(self.restored_score, words) if s >= LEAST_SCORE]
             if len(self.known) >= _WORDS_HELD:
                 self.known.clear()
-            self.known[token] = found
+            if len(token) <= _LONGEST_HELD:
+                self.known[token] = found
         return found
 
     def restored_score(self, word: str) -> float:
-        return max((self.scores.get(s, 0.0) for w in word.split() for s in stems(w)), default=0.0)
+        return max(self.scores.get(s, 0.0) for s in stems(word))
 
     def without(self, label: int) -> Lexicon:
         """The lexicon as if one document of this label had not been counted."""
@@ -73,11 +94,13 @@ class Lexicon:
     def hits(self, text: str | None) -> list[float]:
         """What the regression sees: the three strongest words, the sum of all, and their share."""
         lower = (text or "").lower()
-        tokens = lower.split()
-        found = [s for s in map(self.word_score, tokens) if s >= LEAST_SCORE]
+        n_words, found = 0, []
+        for n, scores in map(self.token_scores, lower.split()):
+            n_words += n
+            found += scores
         found += [s for w in spaced_words(lower, self.model) if (s := self.restored_score(w)) >= LEAST_SCORE]
         top = [*heapq.nlargest(3, found), 0.0, 0.0, 0.0]
-        return [top[0], top[1], top[2], math.log1p(sum(found)), min(1.0, 20 * len(found) / (len(tokens) + 1))]
+        return [top[0], top[1], top[2], math.log1p(sum(found)), min(1.0, 20 * len(found) / (n_words + 1))]
 
 
 def corpus_model(documents: DataFrame) -> CharacterModel:
@@ -133,7 +156,7 @@ def fit(documents: DataFrame, labels: DataFrame, max_training_documents: int = M
         found: tuple[Counter, Counter] = (Counter(), Counter())
         for rows in parts:
             for text, label in rows:
-                words = {w for t in set((text or "").lower().split()) for w in plain_word(t, shared_model.value).split()}
+                words = {w for t in set((text or "").lower().split()) for w in words_in(t, shared_model.value)}
                 found[label].update({s for w in words for s in stems(w)})
         stems_found = [*(found[0].keys() | found[1].keys())]
         for i in range(0, len(stems_found), 50_000):

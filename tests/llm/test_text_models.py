@@ -44,6 +44,14 @@ def test_every_disguise_that_the_lattice_covers_is_restored():
         assert spaced_words(written, model) == [meant]
 
 
+def test_insults_are_found_anywhere_in_a_token():
+    model = CharacterModel(count_trigrams(dict.fromkeys("total idiot said idiota".split(), 50)))
+    lexicon = toxicity.Lexicon({"idiot": (50, 0), "笨蛋": (50, 0)}, 100, 100, model)
+    for text in ["total-idiot", "said—idiot", "¡idiota!", "你真的是一个大笨蛋啊"]:
+        assert lexicon.hits(text)[0] > toxicity.LEAST_SCORE and lexicon.hits(text)[1] == 0
+    assert "笨蛋啊" in {s for w in toxicity.words_in("你真的是一个大笨蛋啊", model) for s in toxicity.stems(w)}
+
+
 def test_toxicity_on_held_out_documents(spark, tables):
     labels = spark.read.parquet(f"{tables}/labels.parquet").select("doc_id", "toxic")
     rows = jobs.score_toxicity(spark, tables).join(labels, "doc_id").where("held_out").toPandas()
