@@ -136,6 +136,7 @@ def plain_word(token: str, model: CharacterModel) -> str:
     That is where letters stand with look-alikes, or a letter is repeated. All
     other parts have a single reading, so they aren't decoded.
     """
+    token = token.rstrip(".,;:!?\"')]»”…").lstrip("\"'([«“„")
     if token.isalpha() and not _REPEATED.search(token):
         return token
     found = model.readings.get(token)
