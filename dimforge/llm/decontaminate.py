@@ -55,7 +55,7 @@ class WindowIndex:
     ``places``: for a prefix, each (words before it, words in the window).
     """
 
-    items: dict[bytes, set[str]]
+    items: dict[bytes, set[str]]  # empty for a window whose items have no id
     starts: dict[bytes, tuple[int, ...]]
     places: dict[bytes, set[tuple[int, int]]]
 
@@ -68,7 +68,7 @@ class WindowIndex:
                     first = at - before
                     if first >= 0 and first + length <= len(words):
                         ids = self.items.get(b" ".join(words[first : first + length]))
-                        if ids:
+                        if ids is not None:
                             spans.add((first, first + length))
                             found |= ids
         return sorted({i for first, end in spans for i in range(first, end)}), found
@@ -95,12 +95,12 @@ def _count_shingles(documents: DataFrame, wanted: set[bytes]) -> Counter:
     return Counter({bytes(r.shingle): r.n for r in counted.collect()})
 
 
-def build_index(documents: DataFrame, items: list[tuple[str, str]], window_words: int = WINDOW_WORDS, shingle_words: int = SHINGLE_WORDS) -> WindowIndex:
+def build_index(documents: DataFrame, items: list[tuple[str | None, str]], window_words: int = WINDOW_WORDS, shingle_words: int = SHINGLE_WORDS) -> WindowIndex:
     """Index (item id, text) pairs, with shingles ordered by their rarity in ``documents``."""
     owners: dict[tuple[bytes, ...], set[str]] = defaultdict(set)
     for item, text in items:
         for window in windows_of(words_of(text), window_words):
-            owners[window].add(item)
+            owners[window].update(() if item is None else (item,))
     frequency = _count_shingles(documents, {s for w in owners for s in shingles_of(w, shingle_words)})
     places, starts = defaultdict(set), defaultdict(set)
     for window in owners:
@@ -110,9 +110,9 @@ def build_index(documents: DataFrame, items: list[tuple[str, str]], window_words
     return WindowIndex({b" ".join(w): ids for w, ids in owners.items()}, {w: tuple(n) for w, n in starts.items()}, dict(places))
 
 
-def benchmark_blocks(benchmark: DataFrame, block_characters: int = BLOCK_CHARACTERS) -> Iterator[list[tuple[str, str]]]:
-    """The items (``item_id``, ``text``) in blocks of bounded size, one at a time; rows without text or id have no windows."""
-    rows = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text")).where("item_id is not null and text is not null").distinct()
+def benchmark_blocks(benchmark: DataFrame, block_characters: int = BLOCK_CHARACTERS) -> Iterator[list[tuple[str | None, str]]]:
+    """The items (``item_id``, ``text``) in blocks of bounded size, one at a time; rows without text have no windows."""
+    rows = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text")).where("text is not null").distinct()
     block, size = [], 0
     for item, text in rows.toLocalIterator():
         block.append((item, text))
@@ -170,5 +170,5 @@ def drop_leaked(documents: DataFrame, benchmark: DataFrame, window_words: int =
     for i, block in enumerate(benchmark_blocks(benchmark, block_characters)):
         rows = documents.checkpoint() if i else documents
         index = rows.sparkSession.sparkContext.broadcast(build_index(rows, block, window_words))
-        documents = keep_rows(rows, lambda texts, index=index: [not index.value.find(words_of(t))[1] for t in texts])
+        documents = keep_rows(rows, lambda texts, index=index: [not index.value.find(words_of(t))[0] for t in texts])
     return documents

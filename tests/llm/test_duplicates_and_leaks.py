@@ -77,12 +77,12 @@ def test_leaks_equal_brute_force(spark, block):
         doc, hit, ids = words(text), set(), set()
         for item, passage in items:
             w = words(passage)
-            for k in range(max(1, len(w) - 9)) if w and item else ():
+            for k in range(max(1, len(w) - 9)) if w else ():
                 window = w[k : k + 10]
                 for at in range(len(doc) - len(window) + 1):
                     if doc[at : at + len(window)] == window:
                         hit |= set(range(at, at + len(window)))
-                        ids.add(str(item))
+                        ids |= set() if item is None else {str(item)}
         assert found[i] == (len(doc), len(hit), sorted(ids))
     kept = decontaminate.drop_leaked(documents, benchmark, block_characters=block)
     assert kept.columns == documents.columns
@@ -122,3 +122,11 @@ def test_packed_pieces_give_back_every_document(spark):
         assert (mine.length.iloc[1:] == 256).all()
     assert packed.sequence_id.nunique() <= bins.lower_bound(packed.length.to_numpy(), 256) + 3
     assert packing.pack(pieces.limit(0), 256).count() == 0
+
+
+def test_benchmark_text_without_an_id_still_counts(spark):
+    documents = spark.createDataFrame([(1, "before one two three four after"), (2, "nothing of it")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(None, "one two three four")], "item_id string, text string")
+    found = {r.doc_id: (r.n_hit, r.item_ids) for r in decontaminate.find_leaks(documents, benchmark).collect()}
+    assert found == {1: (4, []), 2: (0, [])}
+    assert [r.doc_id for r in decontaminate.drop_leaked(documents, benchmark).collect()] == [2]
