@@ -68,3 +68,15 @@ def gather(texts: DataFrame, summarise: Callable[[Iterator[list[tuple]]], Iterat
 def held_out(doc_id: Column | str, parts: int, part: int) -> Column:
     """Whether a document belongs to the evaluation part that no model learns from."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string") if isinstance(doc_id, str) else doc_id.cast("string")) % parts == part, F.lit(False))
+
+
+def pack_table(table: pa.Table) -> bytes:
+    """A table as one compressed value, so that many small numbers travel as a single row."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_table(table.combine_chunks())
+    return sink.getvalue().to_pybytes()
+
+
+def unpack_table(packed: bytes) -> pa.Table:
+    return pa.ipc.open_stream(packed).read_all()

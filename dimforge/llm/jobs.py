@@ -12,13 +12,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimforge.llm import chat_format, decontaminate, extraction, language, neighbours, packing, quality, simhash, toxicity
+from dimforge.llm import alignment, chat_format, decontaminate, extraction, language, manifest, neighbours, packing, quality, simhash, toxicity
 from dimforge.llm.batches import held_out
-from dimforge.sources.tables import read_table
+from dimforge.sources.tables import read_table, work_dir
 
 #: Files of public vocabularies in TOKENIZER_DIR.
 PACKING_VOCABULARY = "byte_bpe_50k.tiktoken"
 LANGUAGE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 DUPLICATE_SHINGLE_WORDS = 3
 DUPLICATE_BITS = 3
@@ -92,3 +93,29 @@ def extract_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def render_dialogues(spark: SparkSession, tables_dir: str) -> DataFrame:
     return chat_format.render_perspectives(read_table(spark, tables_dir, "conversations"), speaker="role")
+
+
+def verify_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its witness in the manifest, checked against the root after letters of a third were changed.
+
+    Each language is a tree of documents by ``doc_id``. ``verified`` is false
+    exactly where lower-casing altered the text.
+    """
+    documents = read_table(spark, tables_dir, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    leaves = documents.select(
+        "doc_id", "lang", manifest.row_digest(*fields, F.col("text")).alias("digest"),
+        F.when(tampered, manifest.row_digest(*fields, manifest.lower_ascii(F.col("text")))).alias("found"),
+    )
+    folded = manifest.fold(F.coalesce("found", "digest"), F.col("witness"))
+    return manifest.witnesses(leaves, "lang", ["doc_id"]).select(
+        "doc_id", F.col("digest").alias("leaf"), "subroot", "root", manifest.witness_digest(F.col("witness")).alias("proof_sha256"),
+        folded.alias("folded_root"), (folded == F.col("root")).alias("verified"),
+    )
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the byte-level vocabulary and the piece model cut every document, and how common its links are."""
+    documents = read_table(spark, tables_dir, "documents")
+    return alignment.align(documents, vocabulary_file(PACKING_VOCABULARY), vocabulary_file(PIECE_MODEL), work_dir(spark, "alignment"))
