@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimforge.llm import alignment, chat_format, decontaminate, extraction, language, manifest, neighbours, packing, quality, simhash, toxicity
+from dimforge.llm import alignment, chat_format, decontaminate, extraction, katz, language, manifest, neighbours, packing, quality, simhash, toxicity
 from dimforge.llm.batches import held_out
 from dimforge.sources.tables import read_table, work_dir
 
@@ -119,3 +119,10 @@ def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the byte-level vocabulary and the piece model cut every document, and how common its links are."""
     documents = read_table(spark, tables_dir, "documents")
     return alignment.align(documents, vocabulary_file(PACKING_VOCABULARY), vocabulary_file(PIECE_MODEL), work_dir(spark, "alignment"))
+
+
+def score_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is to a word pair model of nine tenths of them, beside a plain word model."""
+    learn = ~held_out("doc_id", 10, 0)
+    scored = katz.score_documents(read_table(spark, tables_dir, "documents"), learn, work_dir(spark, "katz"))
+    return scored.select("doc_id", held_out("doc_id", 10, 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
