@@ -25,10 +25,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimforge.llm.batches import arrow_schema, pack_table, unpack_table
+from dimforge.llm.batches import arrow_schema, pack_table, slices_of, unpack_table
 from dimforge.llm.packing import encoding
 
-DOCUMENTS_A_BATCH = 4000
+TEXT_BYTES_A_BATCH = 4_000_000
 #: A document and a byte offset in one number; a batch holds less than a terabyte.
 _OFFSET_BITS = 40
 _NUMBERS = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
@@ -214,8 +214,7 @@ def align(documents: DataFrame, ranks: bytes, model: bytes, folder: str) -> Data
         a, b = byte_pairs(shared.value[0]), sentence_pieces(shared.value[1])
         number = itertools.count(TaskContext.get().partitionId() << 32)
         for whole in batches:
-            for start in range(0, whole.num_rows, DOCUMENTS_A_BATCH):
-                part = whole.slice(start, DOCUMENTS_A_BATCH)
+            for part in slices_of(whole, TEXT_BYTES_A_BATCH):
                 aligned, pairs = _align_batch(part.column("doc_id"), part.column("text").to_pylist(), a, b)
                 batch, n = next(number), len(pairs)
                 nothing = pa.nulls(1, pa.int64())

@@ -9,7 +9,9 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -70,6 +72,17 @@ def held_out(doc_id: Column | str, parts: int, part: int) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string") if isinstance(doc_id, str) else doc_id.cast("string")) % parts == part, F.lit(False))
 
 
+def slices_of(batch: pa.RecordBatch, most_bytes: int, text_column: str = "text") -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices of about ``most_bytes`` of text, so that a step's memory doesn't follow the length of texts."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text_column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    start = 0
+    while start < batch.num_rows:
+        before = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, before + most_bytes, "right")))
+        yield batch.slice(start, end - start)
+        start = end
+
+
 def pack_table(table: pa.Table) -> bytes:
     """A table as one compressed value, so that many small numbers travel as a single row."""
     sink = pa.BufferOutputStream()

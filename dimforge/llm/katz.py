@@ -26,14 +26,16 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimforge.llm.batches import arrow_schema, pack_table, unpack_table
+from dimforge.llm.batches import arrow_schema, pack_table, slices_of, unpack_table
 
 #: What stands before the first word of a text and after its last.
 START, END = np.uint64(1), np.uint64(2)
 #: Good-Turing estimates are used up to this count; higher counts keep the share that it keeps.
 RELIABLE = 5
 SMOOTHING = 0.1
-TEXT_BYTES_A_PART = 24_000_000
+#: Text that one part's tables hold the counts of, and that one step works on.
+TEXT_BYTES_A_PART = 16_000_000
+TEXT_BYTES_A_STEP = 8_000_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _DOCUMENT, _CONTEXT, _UNSEEN, _TOTALS = range(4)
 
@@ -108,7 +110,7 @@ def _find_frequent(rows: DataFrame, share: int) -> Frequent:
         return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip((np.full(len(n), kind), *columns, n), schema, strict=True)], schema=schema)
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in itertools.chain.from_iterable(slices_of(b, TEXT_BYTES_A_STEP) for b in batches):
             words, _ = tokens(batch.column("text").to_pylist())
             before, least = words_before(words), len(words) / (2 * share)
             found, n = np.unique(words, return_counts=True)
@@ -132,7 +134,7 @@ def _find_frequent(rows: DataFrame, share: int) -> Frequent:
     shared = spark.sparkContext.broadcast((key[word], key[pair]))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in itertools.chain.from_iterable(slices_of(b, TEXT_BYTES_A_STEP) for b in batches):
             words, _ = tokens(batch.column("text").to_pylist())
             yield table(tokens_kind, np.array([len(words)]), np.zeros(1))
             yield table(texts_kind, np.array([batch.num_rows]), np.zeros(1))
@@ -178,7 +180,8 @@ def _counts_of_counts(pair_counts: np.ndarray, word_counts: np.ndarray) -> np.nd
 def _score_part(rows: pa.Table, frequent: Frequent) -> list[tuple]:
     """(kind, key, row, doc_id, numbers) of all tokens that one part holds; see ``score_documents``."""
     held = pa.concat_tables([unpack_table(t) for t in rows.column("tokens").to_pylist()], promote_options="default").unify_dictionaries()
-    word, before, row, doc_id = (pc.cast(held.column(c), pa.int64()).to_numpy() for c in ("word", "before", "row", "doc_id"))
+    word, before, row = (pc.cast(held.column(c), pa.int64()).to_numpy() for c in ("word", "before", "row"))
+    doc_id = pc.cast(held.column("doc_id"), pa.int64()).combine_chunks()  # may be null
     word, before, learn = word.view(np.uint64), before.view(np.uint64), held.column("learn").to_numpy()
 
     pairs, first, of_pair = np.unique(pair_key(before, word), return_index=True, return_inverse=True)
@@ -212,9 +215,9 @@ def _score_part(rows: pa.Table, frequent: Frequent) -> list[tuple]:
     at_unseen = np.flatnonzero(~seen)[at_unseen]
     nothing = np.zeros(len(contexts), np.int64)
     return [
-        (_DOCUMENT, np.zeros(len(documents), np.int64), documents, doc_id[at_document], np.stack(numbers, 1)),
+        (_DOCUMENT, np.zeros(len(documents), np.int64), documents, doc_id.take(pa.array(at_document)), np.stack(numbers, 1)),
         (_CONTEXT, contexts.view(np.int64), nothing, nothing, sums),
-        (_UNSEEN, before[at_unseen].view(np.int64), row[at_unseen], doc_id[at_unseen], n[:, None].astype(float)),
+        (_UNSEEN, before[at_unseen].view(np.int64), row[at_unseen], doc_id.take(pa.array(at_unseen)), n[:, None].astype(float)),
         (_TOTALS, *[np.zeros(1, np.int64)] * 3, totals[None]),
     ]
 
@@ -255,7 +258,7 @@ def score_documents(documents: DataFrame, learn: Column, folder: str, bytes_a_pa
     schema = arrow_schema(fields)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in itertools.chain.from_iterable(slices_of(b, TEXT_BYTES_A_STEP) for b in batches):
             word, of_row = tokens(batch.column("text").to_pylist())
             before = words_before(word)
             pair = pair_key(before, word)
@@ -280,7 +283,7 @@ def score_documents(documents: DataFrame, learn: Column, folder: str, bytes_a_pa
         made = []
         for kind, key, row, doc_id, numbers in _score_part(rows, shared.value):
             lists = pa.ListArray.from_arrays(np.arange(0, numbers.size + 1, numbers.shape[1], dtype=np.int32), pa.array(numbers.astype(float).ravel()))
-            made.append(pa.Table.from_arrays([pa.array(np.full(len(key), kind, np.int32)), *map(pa.array, (key, row, doc_id)), lists.cast(result_schema.field("numbers").type)], schema=result_schema))
+            made.append(pa.Table.from_arrays([pa.array(np.full(len(key), kind, np.int32)), pa.array(key), pa.array(row), doc_id if isinstance(doc_id, pa.Array) else pa.array(doc_id), lists.cast(result_schema.field("numbers").type)], schema=result_schema))
         return pa.concat_tables(made)
 
     rows.mapInArrow(deal, fields).groupBy("part").applyInArrow(score, result).write.partitionBy("kind").option("compression", "zstd").parquet(folder)
