@@ -136,14 +136,28 @@ def replace_by_key(target: DataFrame, source: DataFrame, keys: Sequence[str]) ->
 # Multi-batch forms.
 
 
+# The batch from which a row of the existing state already stood.
+_STOOD_FROM = "_stood_from"
+
+
 def _from_target(target: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows of the existing state as those of the earliest batch."""
-    return target.select(*columns, F.lit(TARGET_BATCH).cast("bigint").alias(BATCH))
+    """Rows of the existing state as those of the earliest batch, with the batch they stand from if the state tells it."""
+    stood = F.col(FROM_BATCH) if FROM_BATCH in target.columns else F.lit(None).cast("bigint")
+    return target.select(*columns, F.lit(TARGET_BATCH).cast("bigint").alias(BATCH), stood.alias(_STOOD_FROM))
+
+
+def _new(staged: DataFrame) -> DataFrame:
+    return staged.withColumn(_STOOD_FROM, F.lit(None).cast("bigint"))
+
+
+def _began(batch: str) -> Column:
+    """The batch from which a version stands; rows of the existing state keep theirs."""
+    return F.when(F.col(batch) == TARGET_BATCH, F.coalesce(_STOOD_FROM, batch)).otherwise(F.col(batch)).alias(FROM_BATCH)
 
 
 def _lasting(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Versions that stand from their batch on."""
-    return rows.select(*columns, F.col(BATCH).alias(FROM_BATCH), F.lit(None).cast("bigint").alias(UNTIL_BATCH))
+    return rows.select(*columns, _began(BATCH), F.lit(None).cast("bigint").alias(UNTIL_BATCH))
 
 
 def _next_batch_of(keys: Sequence[str]) -> Column:
@@ -154,12 +168,12 @@ def _next_batch_of(keys: Sequence[str]) -> Column:
 
 def refresh_versions(target: DataFrame | None, staged: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``full_refresh`` by every batch of ``staged``: rows stand until the next batch that staged any."""
-    rows = staged.select(*columns, BATCH)
+    rows = _new(staged.select(*columns, BATCH))
     if target is not None:
         rows = _from_target(target, columns).unionByName(rows)
     # one row per batch
     steps = rows.select(BATCH).distinct().withColumn(UNTIL_BATCH, F.lead(BATCH).over(Window.orderBy(BATCH)))
-    return rows.join(steps, BATCH).select(*columns, F.col(BATCH).alias(FROM_BATCH), UNTIL_BATCH)
+    return rows.join(steps, BATCH).select(*columns, _began(BATCH), UNTIL_BATCH)
 
 
 def upsert_versions(
@@ -177,6 +191,7 @@ def upsert_versions(
     its chosen row. Rows with a null key all stay and are never updated.
     """
     columns = list(columns or [c for c in staged.columns if c != BATCH])
+    staged = _new(staged)
     rows = staged
     if target is not None:
         rows = staged.unionByName(_from_target(touched_rows(target, staged, keys), columns), allowMissingColumns=True)
@@ -184,13 +199,13 @@ def upsert_versions(
         {UNTIL_BATCH: _next_batch_of(keys), "_first": F.min(BATCH).over(Window.partitionBy(*keys))}
     )
     steps = choose_one_per_key(keyed, [*keys, BATCH], cols, order_by).select(
-        *keys, F.col(BATCH).alias(FROM_BATCH), UNTIL_BATCH, *[F.col(c).alias(f"_new_{c}") for c in cols]
+        *keys, F.col(BATCH).alias("_at"), UNTIL_BATCH, *[F.col(c).alias(f"_new_{c}") for c in cols]
     )
-    inserted = keyed.where(F.col(BATCH) == F.col("_first")).select(*columns, "_first")
-    updated = F.col(FROM_BATCH) > F.col("_first")
+    inserted = keyed.where(F.col(BATCH) == F.col("_first")).select(*columns, "_first", _STOOD_FROM)
+    updated = F.col("_at") > F.col("_first")
     versions = inserted.join(steps, list(keys)).select(
         *[F.when(updated, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in cols else F.col(c) for c in columns],
-        FROM_BATCH,
+        _began("_at"),
         UNTIL_BATCH,
     )
     versions = versions.unionByName(_lasting(staged.where(~_key_not_null(keys)), columns))
@@ -207,11 +222,12 @@ def replace_versions(
     Rows with a null key all stay.
     """
     columns = list(columns or [c for c in staged.columns if c != BATCH])
-    rows = staged.select(*columns, BATCH)
+    staged = _new(staged)
+    rows = staged.select(*columns, BATCH, _STOOD_FROM)
     if target is not None:
         rows = rows.unionByName(_from_target(touched_rows(target, staged, keys), columns))
     keyed = rows.where(_key_not_null(keys)).withColumn(UNTIL_BATCH, _next_batch_of(keys))
-    versions = keyed.select(*columns, F.col(BATCH).alias(FROM_BATCH), UNTIL_BATCH)
+    versions = keyed.select(*columns, _began(BATCH), UNTIL_BATCH)
     versions = versions.unionByName(_lasting(staged.where(~_key_not_null(keys)), columns))
     if target is None:
         return versions
@@ -222,6 +238,12 @@ def replace_versions(
 # Reading versions.
 
 
+def state_before(versions: DataFrame, batch: int) -> DataFrame:
+    """The versions as they were before ``batch``, when nothing it or later batches began or ended had happened."""
+    until = F.when(F.col(UNTIL_BATCH) < batch, F.col(UNTIL_BATCH))
+    return versions.where(F.col(FROM_BATCH) < batch).withColumn(UNTIL_BATCH, until)
+
+
 def state_after(versions: DataFrame, batch: int | None = None) -> DataFrame:
     """The rows that stood after ``batch``, by default after the last."""
     until = F.col(UNTIL_BATCH)
@@ -229,13 +251,20 @@ def state_after(versions: DataFrame, batch: int | None = None) -> DataFrame:
     return versions.where(stands).drop(FROM_BATCH, UNTIL_BATCH)
 
 
-def rows_after_each(versions: DataFrame, batches: DataFrame) -> DataFrame:
-    """(batch_id, rows_after) for every batch of ``batches``, from how many rows each batch began and ended."""
+def rows_after_each(versions: DataFrame, batches: DataFrame, rows: int | None = None) -> DataFrame:
+    """(batch_id, rows_after) for every batch of ``batches``, from how many rows each batch began and ended.
+
+    With ``rows``, the count after the last batch, ``versions`` need only hold
+    what the given and later batches began or ended.
+    """
     began = versions.groupBy(F.col(FROM_BATCH).alias(BATCH)).agg(F.count(F.lit(1)).alias("_change"))
     ended = versions.where(F.col(UNTIL_BATCH).isNotNull()).groupBy(F.col(UNTIL_BATCH).alias(BATCH))
     none = batches.select(BATCH, F.lit(0).cast("bigint").alias("_change"))
     changes = began.unionByName(ended.agg((-F.count(F.lit(1))).alias("_change"))).unionByName(none)
     running = F.sum("_change").over(Window.orderBy(BATCH))  # one row per batch
+    if rows is not None:
+        later = Window.orderBy(BATCH).rowsBetween(1, Window.unboundedFollowing)
+        running = F.lit(rows).cast("bigint") - F.coalesce(F.sum("_change").over(later), F.lit(0))
     totals = changes.groupBy(BATCH).agg(F.sum("_change").alias("_change")).select(BATCH, running.alias("rows_after"))
     return totals.join(batches, BATCH, "left_semi")
 

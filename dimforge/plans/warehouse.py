@@ -47,7 +47,7 @@ from dimforge.operators import merge
 from dimforge.operators.aggregation import FACT_MEASURES, aggregate_order_lines
 from dimforge.operators.staging import STAGING_TABLES, stage_shipments
 from dimforge.operators.validation import valid_documents, with_violations
-from dimforge.plans.publish import PublishOutcome, TableStore, advance
+from dimforge.plans.publish import WHOLE, PublishOutcome, TableStore
 from dimforge.sources import tables
 from dimforge.sources.documents import read_documents
 from dimforge.sources.sinks import materialize
@@ -56,6 +56,9 @@ BATCH = "batch_id"
 # Modification time of the document a staged row came from; orders the
 # choice among several source rows of one key.
 SOURCE_VERSION = "SourceLastModified"
+# Into how many buckets the first load splits the keys of a dimension, and the setting that changes it.
+# A bucket should hold a few hundred megabytes of the grown table.
+BUCKETS, BUCKETS_SETTING = 16, "spark.dimforge.tableBuckets"
 
 ADDRESS_FIELDS = [
     "Company",
@@ -103,11 +106,22 @@ class TableSpec:
     updated: Sequence[str] = ()
     # Builds the sort expressions that choose the update row among a key's source rows.
     order_by: Callable[[], list[Column]] = field(default=lambda: [])
+    # The key column by which the table is split into parts, of which a load rewrites only those it touches.
+    parts_by: str | None = None
 
     @property
     def column_names(self) -> list[str]:
         return schemas.column_names(self.columns)
 
+    def part(self, buckets: int) -> Column | None:
+        """The part of a row: its day, or one of ``buckets`` by the key's hash."""
+        if self.parts_by is None:
+            return None
+        key = F.col(self.parts_by)
+        if dict(self.columns)[self.parts_by] == "date":
+            return F.coalesce(key.cast("string"), F.lit("none"))
+        return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("string")
+
 
 def _by_version() -> list[Column]:
     return [F.col(SOURCE_VERSION).desc_nulls_last()]
@@ -123,6 +137,7 @@ ORDERS = TableSpec(
     keys=["OrderId"],
     updated=["LastModifiedDate", "OrderStatus", "DeliveryType", "TotalPrice", "TotalDiscount"],
     order_by=lambda: [F.col("LastModifiedDate").desc_nulls_last()],
+    parts_by="OrderId",
 )
 ADDRESSES = TableSpec(
     "Dim.OrderAddress",
@@ -132,6 +147,7 @@ ADDRESSES = TableSpec(
     keys=["Id", "OrderId", "OrderAddressType"],
     updated=ADDRESS_FIELDS,
     order_by=_by_version,
+    parts_by="OrderId",
 )
 # Legacy address rule: keyed without the type, invoice rows winning.
 ADDRESSES_COMPAT = TableSpec(
@@ -142,6 +158,7 @@ ADDRESSES_COMPAT = TableSpec(
     keys=["Id", "OrderId"],
     updated=["OrderAddressType", *ADDRESS_FIELDS],
     order_by=lambda: [F.col("OrderAddressType").asc_nulls_last(), *_by_version()],
+    parts_by="OrderId",
 )
 SHIPMENTS = TableSpec(
     "Dim.Shipment",
@@ -151,6 +168,7 @@ SHIPMENTS = TableSpec(
     keys=["OrderId"],
     updated=SHIPMENT_UPDATED,
     order_by=_by_version,
+    parts_by="OrderId",
 )
 PACKAGE_HISTORY = TableSpec(
     "Dim.OrderPackageHistory",
@@ -158,6 +176,7 @@ PACKAGE_HISTORY = TableSpec(
     schemas.PACKAGE_HISTORY_COLUMNS,
     "replace_by_key",
     keys=["OrderId"],
+    parts_by="OrderId",
 )
 FACT_ORDER_LINES = TableSpec(
     "Fact.OrderLines",
@@ -166,6 +185,7 @@ FACT_ORDER_LINES = TableSpec(
     "upsert",
     keys=["OrderId", "OrderDate", "OrderLineId"],
     updated=FACT_UPDATED,
+    parts_by="OrderDate",
 )
 # Legacy fact rule: matched per order and day, the lowest line winning.
 FACT_ORDER_LINES_COMPAT = TableSpec(
@@ -176,6 +196,7 @@ FACT_ORDER_LINES_COMPAT = TableSpec(
     keys=["OrderId", "OrderDate"],
     updated=FACT_UPDATED,
     order_by=lambda: [F.col("OrderLineId").asc_nulls_last()],
+    parts_by="OrderDate",
 )
 
 WAREHOUSE_TABLES = [CUSTOMERS, PRODUCT, ORDERS, ADDRESSES, SHIPMENTS, PACKAGE_HISTORY, FACT_ORDER_LINES]
@@ -343,17 +364,32 @@ def load_table(
     if not pending_ids:
         return TableRun(spec, None, None)
     lo, hi = pending_ids[0], pending_ids[-1]
+    buckets = manifest.buckets if manifest else int(spark.conf.get(BUCKETS_SETTING, str(BUCKETS)))
+    part = spec.part(buckets)
     source = None
     try:
-        # The source feeds both the new state and the per-batch report.
+        # The source tells the touched parts, and feeds both the new state and the per-batch report.
         source = materialize(load_source(spec, staged.where(F.col(BATCH).between(lo, hi))))
-        target = store.read(spec.name) if again_from is None else store.read_as_of(spec.name, again_from - 1)
-        # One row per batch, and computed first, so that nothing can fail once the new state is live.
-        counted = dict(source.groupBy(BATCH).count().collect())
-        if manifest is not None and not counted and again_from is None:
-            outcome = advance(store, spec.name, hi)
+        groups = source.groupBy(BATCH, (F.lit(WHOLE) if part is None else part).alias("part")).count()
+        counts = groups.groupBy(BATCH).agg(F.sum("count")).collect()  # one row per batch
+        touched = {r[0] for r in groups.select("part").distinct().collect()}  # at most one row per part
+        target = None
+        if manifest is not None and again_from is None:
+            target = store.current_rows(manifest, touched)
+        elif manifest is not None:
+            # parts that the batches to be applied again had changed go back to their state before
+            versions = store.versions(manifest).withColumn("_part", F.lit(WHOLE) if part is None else part)
+            later = versions.where(F.greatest(merge.FROM_BATCH, merge.UNTIL_BATCH) >= again_from)
+            touched |= {r[0] for r in later.select("_part").distinct().collect()}
+            target = merge.state_before(versions.where(F.col("_part").isin(touched)), again_from).drop("_part")
+            target = target.where(F.col(merge.UNTIL_BATCH).isNull())
+        if manifest is not None and not touched:
+            outcome = store.advance(spec.name, hi)
         else:
-            outcome = store.publish(spec.name, row_versions(spec, target, source), last_batch_id=hi, since=lo)
+            outcome = store.publish(
+                spec.name, row_versions(spec, target, source), last_batch_id=hi, part=part,
+                touched=touched if manifest else None, again_from=again_from, buckets=buckets,
+            )
     except Exception as exc:  # planning failed: the table keeps its previous state
         outcome = PublishOutcome(
             spec.name,
@@ -367,10 +403,11 @@ def load_table(
             source.unpersist()
     if outcome.status != "published":
         return TableRun(spec, outcome, None)
+    counted = dict(counts)
     batches = spark.createDataFrame([(b, counted.get(b, 0)) for b in pending_ids], f"{BATCH} bigint, rows_staged bigint")
-    if counted:
-        after = merge.rows_after_each(store.versions(store.manifest(spec.name)), batches.select(BATCH))
-        report = batches.join(after, BATCH)
+    if touched:
+        written = store.written_by_last_publish(store.manifest(spec.name))
+        report = batches.join(merge.rows_after_each(written, batches.select(BATCH), outcome.rows), BATCH)
     else:
         report = batches.withColumn("rows_after", F.lit(outcome.rows).cast("bigint"))
     return TableRun(spec, outcome, report)
