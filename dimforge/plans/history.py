@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.functions import from_epoch_ms, money
-from dimforge.operators.sequences import type2_periods, with_neighbor
+from dimforge.operators.sequences import join_as_of, type2_periods, with_neighbor
 from dimforge.operators.versions import current_versions
 from dimforge.sources import tables
 
@@ -86,6 +86,32 @@ def product_scd2_history(docs: DataFrame) -> DataFrame:
     )
 
 
+def product_version_at_order(docs: DataFrame) -> DataFrame:
+    """Every line of current orders with the product version in force when the order was placed.
+
+    The version's columns are null where the product was not known yet.
+    """
+    lines = current_versions(docs).select("id", "orderDate", F.explode("lines").alias("l")).select(
+        F.col("id").alias("order_id"),
+        F.col("l.id").alias("line_id"),
+        F.col("l.productCode").alias("productCode"),
+        from_epoch_ms("orderDate").alias("ordered_at"),
+        money("l.price").alias("line_price"),
+    )
+    # A version replaced at the moment it began was never in force.
+    lasting = product_scd2_history(docs).where(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
+    found = join_as_of(lines, lasting, "productCode", "ordered_at", "valid_from", PRODUCT_ATTRIBUTES)
+    return found.select(
+        "order_id",
+        "line_id",
+        "productCode",
+        "ordered_at",
+        F.col("line_price").alias("price"),
+        F.col("valid_from_as_of").alias("version_from"),
+        *[F.col(f"{c}_as_of").alias("list_price" if c == "price" else c) for c in PRODUCT_ATTRIBUTES],
+    )
+
+
 CUSTOMER_ATTRIBUTES = ["first_name", "last_name", "email", "phone", "tc_identity_number", "tax_number"]
 
 
@@ -157,6 +183,10 @@ def product_scd2_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return product_scd2_history(_docs(spark, tables_dir))
 
 
+def product_version_at_order_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return product_version_at_order(_docs(spark, tables_dir))
+
+
 def customer_scd2_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customer_scd2_history(_docs(spark, tables_dir))
 
