@@ -1,9 +1,9 @@
 """Approximate nearest neighbours by inner product over sharded small-world graphs.
 
-Vectors are dealt to shards by hash; each shard becomes one navigable
-small-world graph of bounded size, kept as flat arrays. Queries come in blocks,
-every block walks the graph of every shard, and the shards' findings are
-merged. Exact copies of a vector are one node that knows the smallest ids of
+Vectors are dealt to a few shards by hash; each shard becomes one navigable
+small-world graph, kept as flat arrays. A walk hardly takes longer in a larger
+graph, so shards grow with the table up to what a task can hold. Queries come in
+blocks, every block walks the graph of every shard, and the findings are merged. Exact copies of a vector are one node that knows the smallest ids of
 its copies, so no graph fills up with them.
 """
 
@@ -18,8 +18,10 @@ from dimforge.llm.batches import arrow_schema
 from dimforge.llm.graph import LINKS, Graph
 from dimforge.sources.tables import checkpoint_dir
 
-SHARD_ROWS = 4_096
-BLOCK_QUERIES = 4_096
+SHARDS = 8
+#: More vectors than this in a shard would outgrow a task, so the number of shards rises.
+SHARD_ROWS = 65_536
+BLOCK_QUERIES = 512
 BEAM = 128
 
 
@@ -65,7 +67,7 @@ def build_graphs(nodes: DataFrame, shards: int) -> DataFrame:
     return nodes.withColumn("shard", F.pmod("mixed", F.lit(shards)).cast("int")).groupBy("dims", "shard").applyInArrow(build, fields)
 
 
-def nearest(vectors: DataFrame, is_query: Column, count: int, shard_rows: int = SHARD_ROWS, beam: int = BEAM) -> DataFrame:
+def nearest(vectors: DataFrame, is_query: Column, count: int, shards: int = SHARDS, beam: int = BEAM) -> DataFrame:
     """The ``count`` vectors found nearest to every query, best first, equal scores by smaller id.
 
     ``vectors`` has ``vec_id`` and ``embedding``; queries are the rows for
@@ -77,7 +79,7 @@ def nearest(vectors: DataFrame, is_query: Column, count: int, shard_rows: int =
     checkpoint_dir(vectors.sparkSession)
     rows = vectors.where(F.col("vec_id").isNotNull() & usable("embedding"))
     nodes = distinct_vectors(rows.select("vec_id", "embedding"), count + 1).checkpoint()
-    shards = max(1, round(nodes.count() / shard_rows))
+    shards = max(shards, -(-nodes.count() // SHARD_ROWS))
     graphs = build_graphs(nodes, shards).checkpoint()
     queries = rows.where(is_query).select(F.col("vec_id").alias("query_id"), "embedding", F.size("embedding").alias("dims")).distinct()
     blocks = max(1, round(queries.count() / BLOCK_QUERIES))
