@@ -21,6 +21,11 @@ def _plain(text: str) -> Column:
     return F.regexp_replace(F.coalesce(F.col(text), F.lit("")), r"<\|(im_start|im_end)\|>", "<| $1 |>")
 
 
+def _name(speaker: str) -> Column:
+    """A speaker's name on one line, likewise without marks of the template; null is "unknown"."""
+    return F.regexp_replace(F.when(F.col(speaker).isNull(), "unknown").otherwise(_plain(speaker)), r"[\r\n\u0085\u2028\u2029]+", " ")
+
+
 def render_perspectives(turns: DataFrame, speaker: str = "speaker", part_turns: int = PART_TURNS) -> DataFrame:
     """One row per dialogue, participant and part: ``conv_id``, ``perspective``, ``part``, ``messages``, ``text``, ``mask``.
 
@@ -39,7 +44,7 @@ def render_perspectives(turns: DataFrame, speaker: str = "speaker", part_turns:
     """
     said = (
         turns.where("conv_id is not null and turn is not null")
-        .select("conv_id", "turn", F.coalesce(F.col(speaker), F.lit("unknown")).alias("speaker"), _plain("text").alias("content"))
+        .select("conv_id", "turn", _name(speaker).alias("speaker"), _plain("text").alias("content"))
         .withColumn("part", F.floor(F.col("turn") / part_turns))
     )
     parts = said.groupBy("conv_id", "part").agg(F.array_sort(F.collect_set(F.struct("turn", "speaker", "content"))).alias("said"))
