@@ -34,7 +34,7 @@ START, END = np.uint64(1), np.uint64(2)
 RELIABLE = 5
 SMOOTHING = 0.1
 #: Text that one part's tables hold the counts of, and that one step works on.
-TEXT_BYTES_A_PART = 16_000_000
+TEXT_BYTES_A_PART = 8_000_000
 TEXT_BYTES_A_STEP = 8_000_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _DOCUMENT, _CONTEXT, _UNSEEN, _TOTALS = range(4)
