@@ -24,7 +24,7 @@ from collections.abc import Collection
 from dataclasses import asdict, dataclass, field, replace
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -199,18 +199,17 @@ class TableStore:
         """Write a version: how many current rows it has, in which parts, and whether it has ended ones."""
         path = f"{self.root}/{table}/{VERSION}={version}"
         _written_here.add(path)
-        seen = Observation(f"publish_{version[:8]}")
         ended = F.col(UNTIL_BATCH).isNotNull() if UNTIL_BATCH in rows.columns else F.lit(False)
         name = F.when(ended, F.lit(WHOLE)).otherwise(F.lit(WHOLE) if part is None else part)
         placed = rows.withColumns({ENDED: ended.cast("int"), PART: name})
-        placed = placed.observe(seen, F.count_if(F.col(ENDED) == 0).alias("rows"), F.count_if(F.col(ENDED) == 1).alias("ended"))
         if part is not None:
             # a part's rows come together, and a large part is spread over several tasks
             placed = placed.hint("rebalance", F.col(PART))
         placed.write.partitionBy(ENDED, PART).parquet(path)
-        counts = seen.get
-        folders = self._fs.listStatus(self._Path(f"{path}/{ENDED}=0")) if counts["rows"] else []
-        return counts["rows"], [f.getPath().getName().partition("=")[2] for f in folders], counts["ended"] > 0
+        # counted from the files' own statistics, which also proves that they can be read
+        counts = dict(self.spark.read.schema(placed.schema).parquet(path).groupBy(ENDED).count().collect())
+        folders = self._fs.listStatus(self._Path(f"{path}/{ENDED}=0")) if 0 in counts else []
+        return counts.get(0, 0), [f.getPath().getName().partition("=")[2] for f in folders], 1 in counts
 
     def publish(
         self,
