@@ -50,6 +50,7 @@ from dimforge.operators.validation import valid_documents, with_violations
 from dimforge.plans.publish import WHOLE, PublishOutcome, TableStore
 from dimforge.sources import tables
 from dimforge.sources.documents import read_documents
+from dimforge.sources.json_arrays import array_elements
 from dimforge.sources.sinks import materialize
 
 BATCH = "batch_id"
@@ -486,10 +487,11 @@ def load_batch_folders(spark: SparkSession, path: str, warehouse_root: str, stag
 
     Documents with null containers are quarantined. A file that is no JSON fails the run.
     """
-    reader = spark.read.schema(schemas.document_schema()).option("multiLine", True).option("mode", "FAILFAST")
-    docs = reader.json(path).withColumns(
-        {BATCH: F.col(BATCH).cast("bigint"), "received_at": F.col("_metadata.file_modification_time")}
-    )
+    texts = array_elements(spark, path)
+    no_array = F.raise_error(F.concat(F.lit("no JSON array: "), "file_name")).cast("string")
+    document = F.from_json(F.coalesce("payload", no_array), schemas.document_schema(), {"mode": "FAILFAST"})
+    batch = F.regexp_extract("file_name", rf"/{BATCH}=(\d+)/[^/]*$", 1).cast("bigint")
+    docs = texts.select(document.alias("doc"), batch.alias(BATCH), F.col("modified").alias("received_at")).select("doc.*", BATCH, "received_at")
     return run_batches(spark, docs, warehouse_root, stage_root)
 
 

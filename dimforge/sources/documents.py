@@ -1,8 +1,7 @@
 """Order document files: JSON arrays of documents or JSON Lines, read against the declared schema.
 
-A JSON array file is one document per element. Such a file cannot be split,
-so each file is one task; landing many files (or JSON Lines, which split)
-spreads the work. Every document is validated before typing; no schema is
+A JSON array file is one document per element. Large files of both kinds are
+read by many tasks. Every document is validated before typing; no schema is
 inferred.
 """
 
@@ -11,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dimforge.sources.json_arrays import array_elements
 from dimforge.sources.json_feed import with_validation
 
 
@@ -44,12 +44,7 @@ def document_texts(spark: SparkSession, path: str, layout: str = "array") -> Dat
         return _numbered_lines(spark, path)
     if layout != "array":
         raise ValueError("layout must be 'array' or 'lines'")
-    files = spark.read.text(path, wholetext=True).withColumn("file_name", F.input_file_name())
-    elements = F.from_json(F.regexp_replace("value", "^﻿", ""), "array<string>")
-    return files.select(
-        "file_name",
-        F.posexplode_outer(F.coalesce(elements, F.array(F.lit(None).cast("string")))).alias("_pos", "payload"),
-    )
+    return array_elements(spark, path).select("file_name", "_pos", "payload")
 
 
 def read_documents(spark: SparkSession, path: str, layout: str = "array") -> tuple[DataFrame, DataFrame]:
