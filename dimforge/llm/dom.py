@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import sys
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -108,9 +109,23 @@ def own_text(block: Block) -> str:
     return " ".join(" ".join(x if isinstance(x, str) else " " for x in block.content).split()) if block.content else ""
 
 
+def _kinds(root: Block, known: dict[tuple, int]) -> list[tuple[Block, int]]:
+    """Every block under ``root`` with a number that equal trees share."""
+    order, found = [root], {}
+    for block in order:
+        order += block.blocks
+    for block in reversed(order):
+        found[id(block)] = known.setdefault((block.key, *[found[id(x)] for x in block.blocks]), len(known))
+    return [(block, found[id(block)]) for block in order]
+
+
 def align(a: Block, b: Block) -> list[tuple[Block, Block]]:
     """Pairs of matching blocks by simple tree matching: as many as possible, in order, under matching parents."""
     sizes: dict[tuple[int, int], int] = {}
+    kinds: dict[tuple, int] = {}
+    kind = {id(block): n for root in (a, b) for block, n in _kinds(root, kinds)}
+    # The calls below nest as deeply as the markup does.
+    sys.setrecursionlimit(max(sys.getrecursionlimit(), 4 * len(kind) + 1000))
 
     def table(x: list[Block], y: list[Block]) -> list[list[int]]:
         best = [[0] * (len(y) + 1)]
@@ -122,9 +137,9 @@ def align(a: Block, b: Block) -> list[tuple[Block, Block]]:
         return best
 
     def ends(x: list[Block], y: list[Block]) -> tuple[int, int]:
-        """How many childless blocks match from the front and from the back; pairing them never costs a better match."""
+        """How many blocks equal each other in all that they hold, from the front and from the back; pairing them never costs a better match."""
         def same(p: Block, q: Block) -> bool:
-            return not p.blocks and not q.blocks and p.key == q.key
+            return kind[id(p)] == kind[id(q)]
 
         front, least = 0, min(len(x), len(y))
         while front < least and same(x[front], y[front]):
@@ -134,6 +149,15 @@ def align(a: Block, b: Block) -> list[tuple[Block, Block]]:
             back += 1
         return front, back
 
+    weights: dict[int, int] = {}
+
+    def weight(p: Block) -> int:
+        """How many blocks there are in and with one."""
+        n = kind[id(p)]
+        if n not in weights:
+            weights[n] = 1 + sum([weight(x) for x in p.blocks])
+        return weights[n]
+
     def size(p: Block, q: Block) -> int:
         if p.key != q.key:
             return 0
@@ -142,7 +166,7 @@ def align(a: Block, b: Block) -> list[tuple[Block, Block]]:
         known = sizes.get((id(p), id(q)))
         if known is None:
             front, back = ends(p.blocks, q.blocks)
-            known = 1 + front + back + table(p.blocks[front : len(p.blocks) - back], q.blocks[front : len(q.blocks) - back])[-1][-1]
+            known = 1 + sum(weight(p.blocks[i]) for i in (*range(front), *range(len(p.blocks) - back, len(p.blocks)))) + table(p.blocks[front : len(p.blocks) - back], q.blocks[front : len(q.blocks) - back])[-1][-1]
             sizes[id(p), id(q)] = known
         return known
 

@@ -1,9 +1,9 @@
 """Main text of web pages by wrapper induction.
 
 Pages of one host with the same layout are printed from the same template. The
-wrapper of a layout is what its pages have in common: texts that stand in the
-same kind of place on nearly all of them, or on nearly all pages of the host,
-belong to the template, and every other text fills a slot.
+block tree of every page is aligned with that of one page of its layout by simple
+tree matching. A text that stands in the same node on nearly all pages belongs to
+the template, and every other text fills a slot.
 What fills the slots is content, except where an element or its name shows a
 menu, advert or the like. A heading, paragraph, cell or list item that all pages
 share is content too where others beside it vary, as labels and recurring lines
@@ -22,11 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimforge.llm.batches import arrow_schema
-from dimforge.llm.dom import Block, read
-from dimforge.sources.tables import checkpoint_dir
+from dimforge.llm.dom import Block, align, read
+from dimforge.sources.tables import checkpoint_dir, work_dir
 
-#: A text on this share of a layout's different pages, and on two at least, belongs to the template.
+#: A text on this share of a layout's different pages belongs to the template.
 TEMPLATE_SHARE = 0.9
+#: Fewer different pages don't tell a template: they may be versions of one article.
+FEWEST_PAGES = 3
 OUTSIDE = frozenset(("head", "nav", "footer", "aside", "form", "dialog", "menu"))
 #: Words in a class, id or role that show that a block isn't part of the article.
 OUTSIDE_NAMES = frozenset((
@@ -44,7 +46,9 @@ LAYOUT_DEPTH = 3
 #: Elements that are lines of the group around them; every other block is a group of its own.
 LINES = frozenset(("p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "td", "th", "thead", "tbody", "tfoot", "caption", "figcaption", "blockquote", "pre"))
 
-PIECES = "array<struct<mark: long, part: int, linked: boolean, article: boolean, text: string>>"
+PIECES = "array<struct<node: int, part: int, linked: boolean, article: boolean, text: string>>"
+#: A page's blocks in page order: how deep each lies, and a hash of its name, class, id and role.
+TREE = "struct<depths: array<int>, names: array<long>>"
 
 
 def outside(block: Block, in_article: bool = False) -> bool:
@@ -70,25 +74,29 @@ def _number(digest: bytes) -> int:
     return int.from_bytes(digest, "big", signed=True)
 
 
-def take_apart(html: str | None) -> tuple[int, list[dict]]:
-    """A hash of a page's layout, and its text runs in order, without those of menus and the like.
+def take_apart(html: str | None) -> tuple[int, list[dict], dict]:
+    """A hash of a page's layout, its text runs in order, and its tree, without menus and the like.
 
     The layout is the set of groups, with their names, down to ``LAYOUT_DEPTH``
     and outside articles. Each text run has:
 
-    ``mark``: a hash of the text and of the elements around it. ``part``: the
+    ``node``: the block it stands in, by its place in the tree. ``part``: the
     group that the text is a line of, 0 for the page itself. ``linked``:
     whether most of the block's text is in links. ``article``: whether an
     article or main element is around it.
     """
     found: list[dict] = []
     groups, layout = 0, set()
+    depths, names = [], []
     waiting: list[tuple] = [(read(html), b"", 0, False, 0)]
     while waiting:
         block, path, part, article, depth = waiting.pop()
         if isinstance(block, str):
-            found.append({"mark": _number(_digest(path, block.encode("utf-8", "replace"))), "part": part, "linked": article[0], "article": article[1], "text": block})
+            found.append({"node": depth, "part": part, "linked": article[0], "article": article[1], "text": block})
             continue
+        node = len(depths)
+        depths.append(depth)
+        names.append(_number(_digest(block.tag.encode(), *(n.encode() for n in sorted(block.names)))))
         linked = block.linked * 2 > sum(len(x) for x in block.content if isinstance(x, str))
         inner: list[tuple] = []
         run: list[str] = []
@@ -97,7 +105,7 @@ def take_apart(html: str | None) -> tuple[int, list[dict]]:
                 run.append(piece)
                 continue
             if text := " ".join("".join(run).split()):
-                inner.append((text, path, part, (linked, article), depth))
+                inner.append((text, path, part, (linked, article), node))
             run = []
             if piece is not None and not outside(piece, article):
                 below = _digest(path, piece.tag.encode(), *(n.encode() for n in sorted(piece.names)))
@@ -108,20 +116,47 @@ def take_apart(html: str | None) -> tuple[int, list[dict]]:
                         layout.add(below)
                 inner.append((piece, below, part if line else groups, article or piece.tag in ("article", "main"), depth + 1))
         waiting += reversed(inner)
-    return _number(_digest(*sorted(layout))), found
+    return _number(_digest(*sorted(layout))), found, {"depths": depths, "names": names}
 
 
-def main_text(pieces: list[dict], template: set[int] = frozenset(), alone: bool = True) -> str:
+def grow(tree: dict) -> list[Block]:
+    """The blocks of a tree in page order; the first one is its root."""
+    blocks: list[Block] = []
+    above: list[Block] = []
+    for depth, name in zip(tree["depths"], tree["names"], strict=True):
+        block = Block(name)
+        del above[depth:]
+        if above:
+            above[-1].blocks.append(block)
+        above.append(block)
+        blocks.append(block)
+    return blocks
+
+
+def marks(tree: dict, typical: dict, nodes: list[int], texts: list[int]) -> list[int | None]:
+    """What each text of a page (a hash, and the node it stands in) is called on all pages aligned with the ``typical`` one.
+
+    Null for texts in nodes that the typical page lacks.
+    """
+    ours, theirs = grow(tree), grow(typical)
+    place = {id(block): i for i, block in enumerate(theirs)}
+    matched = {id(a): place[id(b)] for a, b in align(ours[0], theirs[0])}
+    at = [matched.get(id(ours[node])) for node in nodes]
+    return [None if i is None else _number(_digest(b"%d %d" % (i, text))) for i, text in zip(at, texts, strict=True)]
+
+
+def main_text(pieces: list[dict], constant: list[bool] | None = None, alone: bool = True) -> str:
     """The content among a page's pieces, joined by single spaces; empty if there is none.
 
-    ``template`` holds the marks of the wrapper's constant texts. A page is
-    ``alone`` if no other of its layout can be compared with it. Article elements are no hint
+    ``constant`` tells which of them belong to the template. A page is
+    ``alone`` if too few others of its layout can be compared with it. Article elements are no hint
     if a single group beside them has over twice their text.
     """
     slots = pieces
-    if template:
-        varying = {p["part"] for p in pieces if p["part"] and not p["linked"] and p["mark"] not in template}
-        slots = [p for p in pieces if p["mark"] not in template or (p["part"] in varying and not p["linked"])]
+    if constant:
+        told = [*zip(pieces, constant, strict=True)]
+        varying = {p["part"] for p, same in told if p["part"] and not p["linked"] and not same}
+        slots = [p for p, same in told if not same or (p["part"] in varying and not p["linked"])]
     inside, beside = 0, Counter()
     for p in slots:
         if p["article"]:
@@ -142,51 +177,65 @@ def host_of(url: str = "url"):
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
-    """For every ``host`` and ``layout``: ``template``, the marks of its constant texts, and whether it has a single page.
+    """For every ``host`` and ``layout``: its ``typical`` tree, and ``template``, the marks of its constant texts.
 
-    ``pages`` has ``host``, ``layout`` and ``marks``. All pages count, copies
-    of one once. A template is at most a little longer than two pages.
+    ``pages`` has ``host``, ``layout``, ``tree``, and ``nodes`` and ``texts`` of
+    the text runs. All pages count, copies of one once. ``alone`` says that the
+    layout has too few different pages for a template. A template is no longer
+    than a page.
     """
+    keys = ["host", "layout"]
     checkpoint_dir(pages.sparkSession)
-    different = pages.where(F.size("marks") > 0).select("host", "layout", F.array_sort(F.array_distinct("marks")).alias("marks")).distinct().checkpoint()
-    of_layout = _constant_texts(different, ["host", "layout"])
-    of_host = _constant_texts(different, ["host"]).select("host", F.col("template").alias("shared"))
-    none = F.array().cast("array<long>")
-    return of_layout.join(of_host, "host").select(
-        "host", "layout", F.array_union(F.coalesce("template", none), F.coalesce("shared", none)).alias("template"), (F.col("n_pages") == 1).alias("alone")
-    )
+    different = pages.where(F.size("texts") > 0).withColumn("page", F.xxhash64("texts"))
+    typical = different.groupBy(*keys).agg(F.min_by("tree", F.struct("page", "tree")).alias("typical"), F.count_distinct("page").alias("n_pages")).checkpoint()
+    fields = "host string, layout long, page long, marks array<long>"
+    schema = arrow_schema(fields)
 
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = (batch.column(name).to_pylist() for name in ("tree", "typical", "nodes", "texts"))
+            found = [sorted({m for m in marks(*row) if m is not None}) for row in zip(*columns, strict=True)]
+            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in ("host", "layout", "page")), pa.array(found, schema.field("marks").type)], schema=schema)
 
-def _constant_texts(different: DataFrame, keys: list[str]) -> DataFrame:
-    size = different.groupBy(*keys).agg(F.count("*").alias("n_pages"))
-    texts = different.select(*keys, F.explode("marks").alias("mark")).groupBy(*keys, "mark").agg(F.count("*").alias("n")).where("n > 1")
-    constant = texts.join(size, keys).where(F.col("n") >= TEMPLATE_SHARE * F.col("n_pages")).groupBy(*keys).agg(F.collect_list("mark").alias("template"))
-    return size.join(constant, keys, "left")
+    several = typical.where(F.col("n_pages") >= FEWEST_PAGES)
+    aligned = different.dropDuplicates([*keys, "page"]).join(several, keys).select(*keys, "page", "tree", "typical", "nodes", "texts").mapInArrow(compare, fields)
+    counted = aligned.select(*keys, F.explode("marks").alias("mark")).groupBy(*keys, "mark").agg(F.count("*").alias("n"))
+    constant = counted.join(several.select(*keys, "n_pages"), keys).where(F.col("n") >= TEMPLATE_SHARE * F.col("n_pages"))
+    template = constant.groupBy(*keys).agg(F.collect_list("mark").alias("template"))
+    return typical.join(template, keys, "left").select(*keys, "typical", "template", (F.col("n_pages") < FEWEST_PAGES).alias("alone"))
 
 
 def extract(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and ``text`` of every row.
 
     Null, empty and text-free pages have an empty text. Pages without a host
-    are compared by layout alone. Repeated rows are kept.
+    are compared by layout alone. Repeated rows are kept. The pages' trees and
+    texts are written to the session's shared folder, so that each page is read once.
     """
-    read_fields = f"page_id long, url string, host string, layout long, pieces {PIECES}"
+    read_fields = f"page_id long, url string, host string, layout long, pieces {PIECES}, tree {TREE}"
     fields = "page_id long, url string, text string"
     read_schema, schema = arrow_schema(read_fields), arrow_schema(fields)
 
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             apart = [take_apart(html) for html in batch.column("html").to_pylist()]
-            found = [pa.array([a[i] for a in apart], read_schema.field(name).type) for i, name in enumerate(("layout", "pieces"))]
+            found = [pa.array([a[i] for a in apart], read_schema.field(name).type) for i, name in enumerate(("layout", "pieces", "tree"))]
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), batch.column("host"), *found], schema=read_schema)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = (batch.column(name).to_pylist() for name in ("pieces", "template", "alone"))
-            texts = [main_text(pieces, set(template or ()), alone is not False) for pieces, template, alone in zip(*columns, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], schema=schema)
-
+            columns = (batch.column(name).to_pylist() for name in ("pieces", "texts", "tree", "typical", "template", "alone"))
+            found = []
+            for pieces, texts, tree, typical, template, alone in zip(*columns, strict=True):
+                known = set(template or ())
+                constant = [m in known for m in marks(tree, typical, [p["node"] for p in pieces], texts)] if known else None
+                found.append(main_text(pieces, constant, alone is not False))
+            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(found, pa.string())], schema=schema)
+
+    spark = pages.sparkSession
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"))
-    apart = rows.withColumn("host", host_of()).select("page_id", "url", "host", "html").mapInArrow(prepare, read_fields)
-    wrappers = induce_wrappers(apart.select("host", "layout", F.col("pieces.mark").alias("marks")))
-    return apart.join(wrappers, ["host", "layout"], "left").select("page_id", "url", "pieces", "template", "alone").mapInArrow(choose, fields)
+    written = f"{work_dir(spark, 'pages')}/apart"
+    rows.withColumn("host", host_of()).select("page_id", "url", "host", "html").mapInArrow(prepare, read_fields).write.option("compression", "zstd").parquet(written)
+    apart = spark.read.schema(read_fields).parquet(written).withColumn("texts", F.transform("pieces", lambda p: F.xxhash64(p["text"])))
+    wrappers = induce_wrappers(apart.select("host", "layout", "tree", F.col("pieces.node").alias("nodes"), "texts"))
+    return apart.join(wrappers, ["host", "layout"], "left").select("page_id", "url", "pieces", "texts", "tree", "typical", "template", "alone").mapInArrow(choose, fields)

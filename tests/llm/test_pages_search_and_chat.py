@@ -61,6 +61,40 @@ def test_a_rare_layout_has_its_own_wrapper(spark):
     assert text[8] == "Story 8"
 
 
+def test_versions_of_one_article_keep_their_text_and_deep_markup_is_read(spark):
+    def version(title):
+        return f"<div class=site>Our site</div><div class=text><h1>{title}</h1><section><p>One long story.</p></section></div>"
+
+    deep = "<div>" * 3000 + "deep"
+    rows = [(1, "http://a.com/", version("Old")), (2, "http://a.com/", version("New"))] + [(3 + i, "http://b.com/", f"{deep} {i}<p>{i}") for i in range(4)]
+    text = {r.page_id: r.text for r in extraction.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert "Old One long story." in text[1] and "New One long story." in text[2]
+    assert text[4] == "deep 1 1"
+    assert extraction.extract(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_wrapper_equals_one_induced_by_trying_every_matching():
+    """On small trees, the texts called constant are those of a largest ordered matching with equal text."""
+    def largest(a, b):
+        if a.key != b.key:
+            return 0, []
+        best = [[(0, [])] * (len(b.blocks) + 1) for _ in range(len(a.blocks) + 1)]
+        for i, x in enumerate(a.blocks):
+            for j, y in enumerate(b.blocks):
+                n, pairs = largest(x, y)
+                before = best[i][j]
+                best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], (before[0] + n, before[1] + pairs), key=lambda t: t[0])
+        return 1 + best[-1][-1][0], [(a, b), *best[-1][-1][1]]
+
+    first = "<div class=top>Site</div><div class=text><h1>A</h1><p>x</p><p>y</p></div><div class=end>Call us</div>"
+    second = "<div class=top>Site</div><div class=new>Sale</div><div class=text><h1>B</h1><p>z</p></div><div class=end>Call us</div>"
+    (_, p, t), (_, q, u) = extraction.take_apart(first), extraction.take_apart(second)
+    named = [dict(zip(extraction.marks(tree, t, [x["node"] for x in found], [hash(x["text"]) for x in found]), found, strict=True)) for found, tree in ((p, t), (q, u))]
+    both = sorted(named[0][m]["text"] for m in named[0].keys() & named[1].keys() if m is not None)
+    pairs = largest(read(first), read(second))[1]
+    assert both == sorted(a.content[0] for a, b in pairs if a.content and isinstance(a.content[0], str) and a.content == b.content) == ["Call us", "Site"]
+
+
 def test_an_article_keeps_its_figures_formulas_and_named_sections():
     html = (
         "<article><h2 id=related-work>Related work</h2><section id='search-algorithms'><p id=social-history>Trees</section>"
