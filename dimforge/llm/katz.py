@@ -16,12 +16,11 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +36,7 @@ SMOOTHING = 0.1
 TEXT_BYTES_A_PART = 8_000_000
 TEXT_BYTES_A_STEP = 8_000_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_TEXT = ("row", "doc_id", "learn")
 _DOCUMENT, _CONTEXT, _UNSEEN, _TOTALS = range(4)
 
 
@@ -177,12 +177,33 @@ def _counts_of_counts(pair_counts: np.ndarray, word_counts: np.ndarray) -> np.nd
     return np.array([*pairs, (word_counts == 1).sum(), (word_counts > 0).sum()], float)
 
 
+def _coded(word: np.ndarray, before: np.ndarray, of_row: np.ndarray, texts: pa.RecordBatch) -> pa.Table:
+    """Tokens as short codes for sorted words and texts, so that little is shuffled; what tells a text is sent once."""
+    def coded(values: np.ndarray, meaning: Callable[[np.ndarray], pa.Array]) -> pa.DictionaryArray:
+        found, codes = np.unique(values, return_inverse=True)
+        return pa.DictionaryArray.from_arrays(pa.array(codes.astype(np.min_scalar_type(len(found)))), meaning(found))
+
+    def text(found: np.ndarray) -> pa.Array:
+        return pa.StructArray.from_arrays([texts.column(c).take(pa.array(found)) for c in _TEXT], _TEXT)
+
+    return pa.table({"word": coded(word, pa.array), "before": coded(before, pa.array), "text": coded(of_row, text)})
+
+
+def _decoded(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array, np.ndarray]:
+    """Word, word before, row, doc_id (which may be null) and whether to learn from it, of the tokens that ``_coded`` packed."""
+    found: list[list] = [[] for _ in range(5)]
+    for one in packed:
+        word, before, text = (c.chunk(0) for c in unpack_table(one).columns)
+        row, doc_id, learn = (text.dictionary.field(c) for c in _TEXT)
+        for column, values, codes in zip(found, (word.dictionary, before.dictionary, row, doc_id, learn), (word, before, text, text, text), strict=True):
+            column.append(values.take(codes.indices))
+    word, before, row, doc_id, learn = (pa.concat_arrays(c) for c in found)
+    return word.to_numpy(), before.to_numpy(), row.to_numpy(), doc_id, learn.to_numpy(zero_copy_only=False)
+
+
 def _score_part(rows: pa.Table, frequent: Frequent) -> list[tuple]:
     """(kind, key, row, doc_id, numbers) of all tokens that one part holds; see ``score_documents``."""
-    held = pa.concat_tables([unpack_table(t) for t in rows.column("tokens").to_pylist()], promote_options="default").unify_dictionaries()
-    word, before, row = (pc.cast(held.column(c), pa.int64()).to_numpy() for c in ("word", "before", "row"))
-    doc_id = pc.cast(held.column("doc_id"), pa.int64()).combine_chunks()  # may be null
-    word, before, learn = word.view(np.uint64), before.view(np.uint64), held.column("learn").to_numpy()
+    word, before, row, doc_id, learn = _decoded(rows.column("tokens").to_pylist())
 
     pairs, first, of_pair = np.unique(pair_key(before, word), return_index=True, return_inverse=True)
     words, of_word = np.unique(word, return_inverse=True)
@@ -269,12 +290,8 @@ def score_documents(documents: DataFrame, learn: Column, folder: str, bytes_a_pa
             ends = np.searchsorted(part[order], np.arange(parts + 1))
             for i in np.flatnonzero(np.diff(ends)).tolist():
                 at = order[ends[i] : ends[i + 1]]
-                place = pa.array(of_row[at])
-                table = pa.table({
-                    "word": pa.array(word[at].view(np.int64)).dictionary_encode(), "before": pa.array(before[at].view(np.int64)).dictionary_encode(),
-                    **{c: batch.column(c).take(place).dictionary_encode() for c in ("row", "doc_id")}, "learn": batch.column("learn").take(place),
-                })
-                yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([pack_table(table)])], schema=schema)
+                packed = pack_table(_coded(word[at], before[at], of_row[at], batch))
+                yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([packed])], schema=schema)
 
     result = "kind int, key long, row long, doc_id long, numbers array<double>"
     result_schema = arrow_schema(result)
