@@ -22,7 +22,9 @@ _WORDS_HELD = 400_000
 
 def words_of(text: str | None) -> Counter:
     """Lower-case runs of letters and how often each occurs; very long runs come in parts."""
-    return split_long(Counter(_LETTERS.findall((text or "").lower())))
+    runs = _LETTERS.findall((text or "").lower())
+    # The pattern also takes numbers such as "½" and "Ⅷ" for letters.
+    return split_long(Counter(w for run in runs for w in ((run,) if run.isalpha() else "".join(c if c.isalpha() else " " for c in run).split())))
 
 
 @dataclass

@@ -130,3 +130,8 @@ def test_language_of_odd_rows(spark):
     assert language.keep_identified(odd_rows(spark), model, least_score=0.0).count() == 3
     nothing = language.fit(known.limit(0), jobs.vocabulary_file(jobs.LANGUAGE_VOCABULARY))
     assert {r.lang_pred for r in language.identify(odd_rows(spark), nothing).collect()} == {"und"}
+
+
+def test_fractions_and_roman_numerals_are_no_letters():
+    assert not language.words_of("½ ² Ⅷ 7_")
+    assert language.words_of("m² Été") == {"m": 1, "été": 1}
