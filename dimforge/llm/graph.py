@@ -88,10 +88,10 @@ class Graph:
     space. Every LAYER_RATIO-th node of a layer is also in the layer above.
     """
 
-    def __init__(self, vectors: np.ndarray, links: list[np.ndarray] | None = None):
+    def __init__(self, vectors: np.ndarray):
         self.vectors = vectors
         self.steps = [LAYER_RATIO**i for i in range(8) if i == 0 or len(vectors) > 4 * LAYER_RATIO**i][::-1]
-        self.links = links or [self._build(vectors[::step]) for step in self.steps]
+        self.links = [self._build(vectors[::step]) for step in self.steps]
 
     @staticmethod
     def _build(vectors: np.ndarray) -> np.ndarray:

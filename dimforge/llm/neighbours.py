@@ -2,9 +2,11 @@
 
 Vectors are dealt to a few shards by hash; each shard becomes one navigable
 small-world graph, kept as flat arrays. A walk hardly takes longer in a larger
-graph, so shards grow with the table up to what a task can hold. Queries come in
-blocks, every block walks the graph of every shard, and the findings are merged. Exact copies of a vector are one node that knows the smallest ids of
-its copies, so no graph fills up with them.
+graph, so shards grow with the table up to what a task can hold. The task that
+builds a graph also lets all queries walk it, a block at a time, so graphs are
+never stored or sent, and the findings of all shards are merged. Exact copies of
+a vector are one node that knows the smallest ids of its copies, so no graph
+fills up with them.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimforge.llm.batches import arrow_schema
-from dimforge.llm.graph import LINKS, Graph
+from dimforge.llm.graph import Graph
 from dimforge.sources.tables import checkpoint_dir
 
 SHARDS = 8
@@ -49,22 +51,28 @@ def distinct_vectors(vectors: DataFrame, count: int) -> DataFrame:
     )
 
 
-def build_graphs(nodes: DataFrame, shards: int) -> DataFrame:
-    """One row per shard: its ``vectors``, the ``ids`` of their copies, and the layers' ``links``.
-
-    Vectors of different lengths never share a shard.
-    """
-    fields = "dims int, shard int, vectors binary, ids array<array<long>>, links array<binary>"
-    schema = arrow_schema(fields)
-
-    def build(key: tuple, rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("mixed")
-        points = _matrix(rows.column("embedding"), np.float32)
-        graph = Graph(points)
-        row = {"dims": key[0].as_py(), "shard": key[1].as_py(), "vectors": _matrix(rows.column("embedding"), np.float64).tobytes(), "ids": rows.column("ids").to_pylist(), "links": [x.tobytes() for x in graph.links]}
-        return pa.Table.from_pylist([row], schema=schema)
-
-    return nodes.withColumn("shard", F.pmod("mixed", F.lit(shards)).cast("int")).groupBy("dims", "shard").applyInArrow(build, fields)
+def search_shard(nodes: pa.Table, wanted: pa.Table, count: int, beam: int, schema: pa.Schema) -> pa.Table:
+    """The ``count`` best of a shard's vectors for each row of ``wanted``, over a graph of ``nodes`` that lives only here."""
+    if not nodes.num_rows or not wanted.num_rows:
+        return schema.empty_table()
+    nodes = nodes.sort_by("mixed")
+    points, ids = _matrix(nodes.column("embedding"), np.float64), nodes.column("ids").to_pylist()
+    graph = Graph(points.astype(np.float32))
+    found = []
+    for first in range(0, wanted.num_rows, BLOCK_QUERIES):
+        block = wanted.slice(first, BLOCK_QUERIES)
+        asked = _matrix(block.column("embedding"), np.float64)
+        near_nodes, _ = graph.search(asked.astype(np.float32), max(beam, 2 * count), beam)
+        out: tuple[list, list, list] = ([], [], [])
+        for query, vector, near in zip(block.column("query_id").to_pylist(), asked, near_nodes, strict=True):
+            near = near[near >= 0]
+            scores = (points[near] * vector).sum(axis=1)
+            best = sorted((-s, i) for s, n in zip(scores.tolist(), near.tolist(), strict=True) for i in ids[n] if i != query)[:count]
+            out[0].extend([query] * len(best))
+            out[1].extend(i for _, i in best)
+            out[2].extend(-s for s, _ in best)
+        found.append(pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(out, schema, strict=True)], schema=schema))
+    return pa.concat_tables(found)
 
 
 def nearest(vectors: DataFrame, is_query: Column, count: int, shards: int = SHARDS, beam: int = BEAM) -> DataFrame:
@@ -80,34 +88,17 @@ def nearest(vectors: DataFrame, is_query: Column, count: int, shards: int = SHAR
     rows = vectors.where(F.col("vec_id").isNotNull() & usable("embedding"))
     nodes = distinct_vectors(rows.select("vec_id", "embedding"), count + 1).checkpoint()
     shards = max(shards, -(-nodes.count() // SHARD_ROWS))
-    graphs = build_graphs(nodes, shards).checkpoint()
     queries = rows.where(is_query).select(F.col("vec_id").alias("query_id"), "embedding", F.size("embedding").alias("dims")).distinct()
-    blocks = max(1, round(queries.count() / BLOCK_QUERIES))
-    queries = queries.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int"))
     fields = "query_id long, vec_id long, score double"
     schema = arrow_schema(fields)
 
-    def search(graph_rows: pa.Table, wanted: pa.Table) -> pa.Table:
-        if not graph_rows.num_rows or not wanted.num_rows:
-            return schema.empty_table()
-        graph = graph_rows.to_pylist()[0]
-        points = np.frombuffer(graph["vectors"]).reshape(-1, graph["dims"])
-        links = [np.frombuffer(x, np.int32).reshape(-1, 2 * LINKS) for x in graph["links"]]
-        asked = _matrix(wanted.column("embedding"), np.float64)
-        found, _ = Graph(points.astype(np.float32), links).search(asked.astype(np.float32), max(beam, 2 * count), beam)
-        out: tuple[list, list, list] = ([], [], [])
-        for query, vector, nodes in zip(wanted.column("query_id").to_pylist(), asked, found, strict=True):
-            nodes = nodes[nodes >= 0]
-            scores = (points[nodes] * vector).sum(axis=1)
-            near = sorted((-s, i) for s, n in zip(scores.tolist(), nodes.tolist(), strict=True) for i in graph["ids"][n] if i != query)[:count]
-            out[0].extend([query] * len(near))
-            out[1].extend(i for _, i in near)
-            out[2].extend(-s for s, _ in near)
-        return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(out, schema, strict=True)], schema=schema)
-
-    every_block = graphs.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    every_shard = queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    place = ("dims", "shard", "block")
-    found = every_block.groupBy(*place).cogroup(every_shard.groupBy(*place)).applyInArrow(search, fields)
+    def search(nodes: pa.Table, wanted: pa.Table) -> pa.Table:
+        return search_shard(nodes, wanted, count, beam, schema)
+
+    # vectors of different lengths never share a shard; more partitions than shards, so that few tasks get two
+    place = ("dims", "shard")
+    dealt = nodes.withColumn("shard", F.pmod("mixed", F.lit(shards)).cast("int")).repartition(8 * shards, *place)
+    every_shard = queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).repartition(8 * shards, *place)
+    found = dealt.groupBy(*place).cogroup(every_shard.groupBy(*place)).applyInArrow(search, fields)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")

@@ -147,6 +147,18 @@ def test_neighbours_reach_the_recall_and_rank_copies_by_id(spark):
     assert few.count() == 2
 
 
+def test_neighbour_graphs_stay_in_the_task_that_builds_them(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 16)
+    points = np.random.default_rng(3).normal(size=(200, 4)).round(3)
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(vectors, F.col("vec_id") % 2 == 0, 1, shards=2)
+    plan = found._jdf.queryExecution().analyzed().toString()
+    assert "links" not in plan and "block" not in plan
+    scores = points @ points.T
+    np.fill_diagonal(scores, -np.inf)
+    assert sum(r.vec_id == scores[r.query_id].argmax() for r in found.collect()) >= 95
+
+
 def test_every_speaker_gets_a_rendering_with_only_their_turns_in_the_mask(spark):
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|im_end|>"), (1, 2, "bob", "Hello"), (1, 3, "ann", None), (1, 3, "ann", None), (1, 4, None, "x"), (2, 0, "system", "alone"), (None, 1, "ann", "lost")]
     found = chat_format.render_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, speaker string, text string"), part_turns=3).collect()
