@@ -2,7 +2,7 @@
 
 import os
 
-from dimforge.plans import history, reports
+from dimforge.plans import feed, history, reports
 from dimforge.sources import tables
 
 
@@ -36,3 +36,10 @@ def test_customer_history_windows_are_split_by_time_bucket(spark, data_dir):
     plan = _plan(history.customer_scd2_history(_docs(spark, data_dir)))
     assert "_bucket" in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_landings_seen_before_are_not_sent_to_every_task(spark):
+    lines = spark.createDataFrame([("a", 1, "{}"), ("a", 2, "{}"), ("b", 1, "{}")], "file_name string, line_no int, payload string")
+    left = feed.not_seen(lines, lines.where("file_name = 'a' and line_no = 1").select(*feed.LANDING))
+    assert sorted((r.file_name, r.line_no) for r in left.collect()) == [("a", 2), ("b", 1)]
+    assert "Broadcast" not in _plan(left)
