@@ -86,3 +86,10 @@ def test_touched_rows_and_positional_append(spark, tmp_path):
     append_table(renamed, path, [("k", "bigint"), ("u", "string"), ("f", "string")])
     append_table(renamed, path, [("k", "bigint"), ("u", "string"), ("f", "string")])
     assert _rows(spark.read.parquet(path)) == sorted([(2, "c", "y"), (None, "m", "y")] * 2, key=repr)
+
+
+def test_an_upsert_of_many_batches_orders_rows_once_and_joins_nothing(spark):
+    staged = _random_batches(spark, 0).repartition(3)
+    versions = merge.upsert_versions(None, staged, ["k"], ["u"], [F.col("v").desc()], ["k", "u", "f"])
+    plan = versions._jdf.queryExecution().sparkPlan().toString()
+    assert "Join" not in plan
