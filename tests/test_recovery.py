@@ -104,3 +104,17 @@ def test_an_order_file_goes_through_to_all_tables(spark, tmp_path):
     W.load_order_files(spark, str(tmp_path / "orders.json"), 1, f"{root}/warehouse", f"{root}/stage")
     store = TableStore(spark, f"{root}/warehouse")
     assert all(store.read(spec.name).count() >= 2 for spec in W.WAREHOUSE_TABLES)
+
+
+def test_a_run_reads_its_documents_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    docs = landed(spark, [(1, document(1)), (1, document(2)), (2, document(3))])
+    once = docs.mapInArrow(counted, docs.schema)
+    W.run_batches(spark, once, f"{tmp_path}/warehouse", f"{tmp_path}/stage", specs=[W.CUSTOMERS, W.ORDERS, W.SHIPMENTS])
+    assert read.value == 3
