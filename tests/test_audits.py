@@ -39,6 +39,23 @@ def test_change_feed_holds_inserts_and_real_updates_only(spark):
     ], key=repr)
 
 
+def test_each_batch_of_the_change_feed_lies_in_one_file(spark, tmp_path):
+    docs = [(b, document(i, lmd=MS + b, status=f"S{b}")) for b in (1, 2, 3) for i in range(10 * b)]
+    landed(spark, docs).write.parquet(f"{tmp_path}/order_docs.parquet")
+    found = audits.order_change_feed_job(spark, str(tmp_path))
+    assert {(r.batch_id, r.change, r["count"]) for r in found.groupBy("batch_id", "change").count().collect()} == {
+        (1, "insert", 10), (2, "insert", 10), (2, "update", 10), (3, "insert", 10), (3, "update", 20)
+    }
+    assert len(found.inputFiles()) == 3
+
+
+def test_a_run_without_new_batches_changes_nothing(spark):
+    docs = landed(spark, [(1, document(1)), (2, document(2))])
+    root, store = _load(spark, docs)
+    assert W.run_batches(spark, docs, f"{root}/warehouse", f"{root}/stage") == []
+    assert store.read(W.ORDERS.name).count() == 2
+
+
 def test_touched_days_follow_the_fact(spark):
     docs = [
         (1, document(1, lines=[line(1), line(2, qty=3)])), (2, document(1, lines=[line(1, qty=2), line(3)])),
