@@ -13,11 +13,15 @@ where there is no other page to compare with.
 
 from __future__ import annotations
 
-from collections import Counter
+import itertools
+import json
+import zlib
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from hashlib import blake2b
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,7 +50,10 @@ LAYOUT_DEPTH = 3
 #: Elements that are lines of the group around them; every other block is a group of its own.
 LINES = frozenset(("p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "td", "th", "thead", "tbody", "tfoot", "caption", "figcaption", "blockquote", "pre"))
 
-PIECES = "array<struct<node: int, part: int, linked: boolean, article: boolean, text: string>>"
+#: What is kept of each text run of a page.
+PIECE = ("node", "part", "linked", "article", "text")
+#: So many pages' texts are handed on together.
+PAGES_A_STEP = 5000
 #: A page's blocks in page order: how deep each lies, and a hash of its name, class, id and role.
 TREE = "struct<depths: array<int>, names: array<long>>"
 
@@ -119,6 +126,23 @@ def take_apart(html: str | None) -> tuple[int, list[dict], dict]:
     return _number(_digest(*sorted(layout))), found, {"depths": depths, "names": names}
 
 
+def pack_pages(pages: list[tuple[int | None, str | None, list[dict], dict]]) -> bytes:
+    """Id, url, text runs and tree of pages from one template as one compressed value: what they share is stored about once."""
+    rows = [(page_id, url, [[p[name] for name in PIECE] for p in pieces], tree["depths"], tree["names"]) for page_id, url, pieces, tree in pages]
+    return zlib.compress(json.dumps(rows, ensure_ascii=False, separators=(",", ":")).encode())
+
+
+def unpack_pages(packed: bytes) -> Iterator[tuple[int | None, str | None, list[dict], dict, list[int]]]:
+    """The pages of ``pack_pages``, each with the hashes of its texts."""
+    for page_id, url, pieces, depths, names in json.loads(zlib.decompress(packed)):
+        texts = [_signed(xxhash.xxh64_intdigest(p[-1].encode(), 42)) for p in pieces]
+        yield page_id, url, [dict(zip(PIECE, p, strict=True)) for p in pieces], {"depths": depths, "names": names}, texts
+
+
+def _signed(number: int) -> int:
+    return number - 2**64 if number >= 2**63 else number
+
+
 def grow(tree: dict) -> list[Block]:
     """The blocks of a tree in page order; the first one is its root."""
     blocks: list[Block] = []
@@ -210,32 +234,47 @@ def extract(pages: DataFrame) -> DataFrame:
 
     Null, empty and text-free pages have an empty text. Pages without a host
     are compared by layout alone. Repeated rows are kept. The pages' trees and
-    texts are written to the session's shared folder, so that each page is read once.
+    texts are written to the session's shared folder, so that each page is read
+    once. Pages of one layout that are read together are also written and
+    shuffled together, compressed as one.
     """
-    read_fields = f"page_id long, url string, host string, layout long, pieces {PIECES}, tree {TREE}"
+    packed_fields = "host string, layout long, pages binary"
+    tree_fields = f"host string, layout long, tree {TREE}, nodes array<int>, texts array<long>"
     fields = "page_id long, url string, text string"
-    read_schema, schema = arrow_schema(read_fields), arrow_schema(fields)
+    packed_schema, tree_schema, schema = arrow_schema(packed_fields), arrow_schema(tree_fields), arrow_schema(fields)
+
+    def in_steps(rows: Iterator[tuple], form: pa.Schema) -> Iterator[pa.RecordBatch]:
+        for step in itertools.batched(rows, PAGES_A_STEP):
+            columns = zip(*step, strict=True)
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, form, strict=True)], schema=form)
 
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            apart = [take_apart(html) for html in batch.column("html").to_pylist()]
-            found = [pa.array([a[i] for a in apart], read_schema.field(name).type) for i, name in enumerate(("layout", "pieces", "tree"))]
-            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), batch.column("host"), *found], schema=read_schema)
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            alike = defaultdict(list)
+            for page_id, url, host, html in zip(*(batch.column(n).to_pylist() for n in ("page_id", "url", "host", "html")), strict=True):
+                layout, pieces, tree = take_apart(html)
+                alike[host, layout].append((page_id, url, pieces, tree))
+            yield from in_steps(((*key, pack_pages(pages)) for key, pages in alike.items()), packed_schema)
+
+    def trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packed = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        yield from in_steps((
+            (host, layout, tree, [p["node"] for p in pieces], texts) for host, layout, pages in packed for _, _, pieces, tree, texts in unpack_pages(pages)
+        ), tree_schema)
+
+    def main_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            columns = (batch.column(name).to_pylist() for name in ("pieces", "texts", "tree", "typical", "template", "alone"))
-            found = []
-            for pieces, texts, tree, typical, template, alone in zip(*columns, strict=True):
+            for packed, typical, template, alone in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 known = set(template or ())
-                constant = [m in known for m in marks(tree, typical, [p["node"] for p in pieces], texts)] if known else None
-                found.append(main_text(pieces, constant, alone is not False))
-            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(found, pa.string())], schema=schema)
+                for page_id, url, pieces, tree, texts in unpack_pages(packed):
+                    constant = [m in known for m in marks(tree, typical, [p["node"] for p in pieces], texts)] if known else None
+                    yield page_id, url, main_text(pieces, constant, alone is not False)
 
     spark = pages.sparkSession
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"))
     written = f"{work_dir(spark, 'pages')}/apart"
-    rows.withColumn("host", host_of()).select("page_id", "url", "host", "html").mapInArrow(prepare, read_fields).write.option("compression", "zstd").parquet(written)
-    apart = spark.read.schema(read_fields).parquet(written).withColumn("texts", F.transform("pieces", lambda p: F.xxhash64(p["text"])))
-    wrappers = induce_wrappers(apart.select("host", "layout", "tree", F.col("pieces.node").alias("nodes"), "texts"))
-    return apart.join(wrappers, ["host", "layout"], "left").select("page_id", "url", "pieces", "texts", "tree", "typical", "template", "alone").mapInArrow(choose, fields)
+    rows.withColumn("host", host_of()).select("page_id", "url", "host", "html").mapInArrow(prepare, packed_fields).write.parquet(written)
+    apart = spark.read.schema(packed_fields).parquet(written)
+    wrappers = induce_wrappers(apart.mapInArrow(trees, tree_fields))
+    found = apart.join(wrappers, ["host", "layout"], "left").select("pages", "typical", "template", "alone")
+    return found.mapInArrow(lambda batches: in_steps(main_texts(batches), schema), fields)

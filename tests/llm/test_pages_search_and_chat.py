@@ -73,6 +73,14 @@ def test_versions_of_one_article_keep_their_text_and_deep_markup_is_read(spark):
     assert extraction.extract(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_pages_of_one_layout_are_stored_compactly_and_whole():
+    html = "<body><div class='top'><p>The same line stands on every page</p></div><main><p>Çay \U0001f375 number {}</p></main></body>"
+    pages = [(None if i == 3 else i, None if i == 4 else f"https://a.example/{i}", *extraction.take_apart(html.format(i))[1:]) for i in range(40)]
+    packed = extraction.pack_pages(pages)
+    assert [(*found[:4],) for found in extraction.unpack_pages(packed)] == pages
+    assert len(packed) * 5 < sum(len(extraction.pack_pages([page])) for page in pages)
+
+
 def test_wrapper_equals_one_induced_by_trying_every_matching():
     """On small trees, the texts called constant are those of a largest ordered matching with equal text."""
     def largest(a, b):
