@@ -5,18 +5,19 @@ what followed that word in training. What the discounts leave over goes to the
 words that never followed it, in proportion to their own frequency; that backoff
 weight makes the probabilities after every word sum to one.
 
-The tables of counts are partitioned by word. Every occurrence in the corpus
-travels once to the part that holds its counts, where it is counted and scored.
-Only what needs another part's numbers, the backoff weight of the word before an
-unseen pair, is joined afterwards. Very frequent words and pairs are counted
-first; their occurrences are spread over all parts.
+Texts are worked on in slices. A slice sends each of its pairs once, with its
+count there, to the part that holds the counts of the pair's word, and gets the
+totals back. So the data sent follows the different pairs of each slice. Very
+frequent words are counted first, and their pairs are spread over all parts.
+Only what needs numbers from all parts, the backoff weight of the word before an
+unseen pair, is joined afterwards.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,9 +36,13 @@ SMOOTHING = 0.1
 #: Text that one part's tables hold the counts of, and that one step works on.
 TEXT_BYTES_A_PART = 8_000_000
 TEXT_BYTES_A_STEP = 8_000_000
+#: Words that make up at least one in this many tokens are counted first. Up to twice as many can be found, and have short codes.
+FREQUENT_SHARE, OTHER = 30_000, np.uint16(2**16 - 1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_TEXT = ("row", "doc_id", "learn")
 _DOCUMENT, _CONTEXT, _UNSEEN, _TOTALS = range(4)
+#: What slices and parts send: pairs to count, a slice's texts, counts of its pairs, contexts and totals of a part.
+_MESSAGE = "to long, sender long, kind int, packed array<binary>"
+_ASKED, _TEXTS, _COUNTED, _CONTEXTS, _PART_TOTALS = range(5)
 
 
 def pair_key(before: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -70,19 +75,11 @@ def words_before(words: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Frequent:
-    """Words and pairs too frequent for one part, by ascending key, with their counts in training.
-
-    A pair row also has the word before (``first``) and the word itself (``second``).
-    """
+    """Words too frequent for one part, by ascending hash, with their counts in training."""
 
     words: np.ndarray
-    word_counts: np.ndarray
-    pairs: np.ndarray
-    pair_counts: np.ndarray
-    first: np.ndarray
-    second: np.ndarray
+    counts: np.ndarray
     tokens: int = 0
-    texts: int = 0
 
 
 def _look_up(keys: np.ndarray, counts: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -94,64 +91,50 @@ def _look_up(keys: np.ndarray, counts: np.ndarray, wanted: np.ndarray) -> tuple[
 
 
 def _find_frequent(rows: DataFrame, share: int) -> Frequent:
-    """The words and pairs that make up at least one in ``share`` of all tokens, counted exactly.
+    """The words that make up at least one in ``share`` of all tokens, counted exactly.
 
-    The batches in which such a key falls below half that share hold less than
-    half of it. So the first pass sends only keys above half the share of their
-    batch, and at most ``2 * share`` of either kind can reach that bound in total.
+    The batches in which such a word falls below half that share hold less than
+    half of it. So the first pass sends only words above half the share of their
+    batch, and at most ``2 * share`` can reach that bound in total.
     """
-    spark = rows.sparkSession
-    fields = "kind int, key long, first long, second long, n long"
+    fields = "kind int, word long, n long"
     schema = arrow_schema(fields)
-    words_kind, pairs_kind, tokens_kind, texts_kind = range(4)
+    words_kind, tokens_kind = range(2)
+
+    def table(kind: int, n: np.ndarray, words: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(n), kind, np.int32)), pa.array(words.view(np.int64)), pa.array(n)], schema=schema)
 
-    def table(kind: int, n: np.ndarray, *keys: np.ndarray) -> pa.RecordBatch:
-        columns = [k.astype(np.uint64).view(np.int64) for k in (*keys, *[np.zeros(len(n))] * (3 - len(keys)))]
-        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip((np.full(len(n), kind), *columns, n), schema, strict=True)], schema=schema)
+    def total(kind: int, n: int) -> pa.RecordBatch:
+        return table(kind, np.array([n]), np.zeros(1, np.uint64))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in itertools.chain.from_iterable(slices_of(b, TEXT_BYTES_A_STEP) for b in batches):
             words, _ = tokens(batch.column("text").to_pylist())
-            before, least = words_before(words), len(words) / (2 * share)
             found, n = np.unique(words, return_counts=True)
-            yield table(words_kind, n[n >= least], found[n >= least])
-            both = np.isin(words, found[n >= least])
-            keys, at, n = np.unique(pair_key(before, words)[both], return_index=True, return_counts=True)
-            often = n >= least
-            yield table(pairs_kind, n[often], keys[often], before[both][at[often]], words[both][at[often]])
-            yield table(tokens_kind, np.array([len(words)]), np.zeros(1))
+            often = n >= len(words) / (2 * share)
+            yield table(words_kind, n[often], found[often])
+            yield total(tokens_kind, len(words))
 
     def largest(found: DataFrame) -> list[np.ndarray]:
-        totals = found.groupBy("kind", "key").agg(F.first("first").alias("first"), F.first("second").alias("second"), F.sum("n").alias("n"))
-        return [c.to_numpy() for c in totals.orderBy(F.desc("n")).limit(4 * share + 2).toArrow().columns]
+        totals = found.groupBy("kind", "word").agg(F.sum("n").alias("n"))
+        return [c.to_numpy() for c in totals.orderBy(F.desc("n")).limit(2 * share + 2).toArrow().columns]
 
-    kind, key, first, second, n = largest(rows.select("text").mapInArrow(candidates, fields))
-    often = n >= n[kind == tokens_kind].sum() / (2 * share)
-    kind, key, first, second = (c[often].view(np.uint64) if c.dtype == np.int64 else c[often] for c in (kind, key, first, second))
-    order = np.argsort(key)
-    kind, key, first, second = kind[order], key[order], first[order], second[order]
-    word, pair = kind == words_kind, kind == pairs_kind
-    shared = spark.sparkContext.broadcast((key[word], key[pair]))
+    kind, word, n = largest(rows.select("text").mapInArrow(candidates, fields))
+    often = (kind == words_kind) & (n >= n[kind == tokens_kind].sum() / (2 * share))
+    words = np.sort(word[often].view(np.uint64))
+    shared = rows.sparkSession.sparkContext.broadcast(words)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in itertools.chain.from_iterable(slices_of(b, TEXT_BYTES_A_STEP) for b in batches):
-            words, _ = tokens(batch.column("text").to_pylist())
-            yield table(tokens_kind, np.array([len(words)]), np.zeros(1))
-            yield table(texts_kind, np.array([batch.num_rows]), np.zeros(1))
-            for kind, keys, held in ((words_kind, shared.value[0], words), (pairs_kind, shared.value[1], pair_key(words_before(words), words))):
-                found, n = np.unique(held[np.isin(held, keys)], return_counts=True)
-                yield table(kind, n, found)
-
-    counted_kind, counted, _, _, n = largest(rows.where("learn").select("text").mapInArrow(count, fields))
-
-    def counts(kind: int, keys: np.ndarray) -> np.ndarray:
-        of_kind = dict(zip(counted[counted_kind == kind].view(np.uint64).tolist(), n[counted_kind == kind].tolist(), strict=True))
-        return np.array([of_kind.get(k, 0) for k in keys.tolist()], np.int64)
+            held, _ = tokens(batch.column("text").to_pylist())
+            yield total(tokens_kind, len(held))
+            found, n = np.unique(held[np.isin(held, shared.value)], return_counts=True)
+            yield table(words_kind, n, found)
 
-    return Frequent(
-        key[word], counts(words_kind, key[word]), key[pair], counts(pairs_kind, key[pair]), first[pair], second[pair],
-        int(n[counted_kind == tokens_kind].sum()), int(n[counted_kind == texts_kind].sum()),
-    )
+    kind, word, n = largest(rows.where("learn").select("text").mapInArrow(count, fields))
+    counted = dict(zip(word[kind == words_kind].view(np.uint64).tolist(), n[kind == words_kind].tolist(), strict=True))
+    counts = np.array([counted.get(w, 0) for w in words.tolist()], np.int64)
+    return Frequent(words, counts, int(n[kind == tokens_kind].sum()))
 
 
 def _with_rows(documents: DataFrame, learn: Column) -> DataFrame:
@@ -177,70 +160,129 @@ def _counts_of_counts(pair_counts: np.ndarray, word_counts: np.ndarray) -> np.nd
     return np.array([*pairs, (word_counts == 1).sum(), (word_counts > 0).sum()], float)
 
 
-def _coded(word: np.ndarray, before: np.ndarray, of_row: np.ndarray, texts: pa.RecordBatch) -> pa.Table:
-    """Tokens as short codes for sorted words and texts, so that little is shuffled; what tells a text is sent once."""
-    def coded(values: np.ndarray, meaning: Callable[[np.ndarray], pa.Array]) -> pa.DictionaryArray:
-        found, codes = np.unique(values, return_inverse=True)
-        return pa.DictionaryArray.from_arrays(pa.array(codes.astype(np.min_scalar_type(len(found)))), meaning(found))
-
-    def text(found: np.ndarray) -> pa.Array:
-        return pa.StructArray.from_arrays([texts.column(c).take(pa.array(found)) for c in _TEXT], _TEXT)
-
-    return pa.table({"word": coded(word, pa.array), "before": coded(before, pa.array), "text": coded(of_row, text)})
-
-
-def _decoded(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array, np.ndarray]:
-    """Word, word before, row, doc_id (which may be null) and whether to learn from it, of the tokens that ``_coded`` packed."""
-    found: list[list] = [[] for _ in range(5)]
-    for one in packed:
-        word, before, text = (c.chunk(0) for c in unpack_table(one).columns)
-        row, doc_id, learn = (text.dictionary.field(c) for c in _TEXT)
-        for column, values, codes in zip(found, (word.dictionary, before.dictionary, row, doc_id, learn), (word, before, text, text, text), strict=True):
-            column.append(values.take(codes.indices))
-    word, before, row, doc_id, learn = (pa.concat_arrays(c) for c in found)
-    return word.to_numpy(), before.to_numpy(), row.to_numpy(), doc_id, learn.to_numpy(zero_copy_only=False)
-
-
-def _score_part(rows: pa.Table, frequent: Frequent) -> list[tuple]:
-    """(kind, key, row, doc_id, numbers) of all tokens that one part holds; see ``score_documents``."""
-    word, before, row, doc_id, learn = _decoded(rows.column("tokens").to_pylist())
-
+def _small(values: np.ndarray) -> bytes:
+    """Whole numbers in as few bytes each as the largest needs, after that number of bytes."""
+    fitting = values.astype(np.min_scalar_type(int(values.max(initial=0))))
+    return bytes([fitting.itemsize]) + fitting.tobytes()
+
+
+def _numbers(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed[1:], f"u{packed[0]}").astype(np.int64)
+
+
+def _coded(words: np.ndarray, frequent: Frequent) -> list[bytes]:
+    """A short code for each word, and the hashes of those that aren't frequent."""
+    known, _ = _look_up(frequent.words, frequent.counts, words)
+    return [np.where(known, np.searchsorted(frequent.words, words), OTHER).astype(np.uint16).tobytes(), words[~known].tobytes()]
+
+
+def _decoded(codes: bytes, others: bytes, frequent: Frequent) -> np.ndarray:
+    code = np.frombuffer(codes, np.uint16)
+    words = np.empty(len(code), np.uint64)
+    words[code == OTHER] = np.frombuffer(others, np.uint64)
+    words[code != OTHER] = frequent.words[code[code != OTHER]]
+    return words
+
+
+def _ask(texts: pa.RecordBatch, frequent: Frequent, parts: int) -> Iterator[tuple]:
+    """Messages of one slice: its pairs for the parts that count them, and which of them each text holds."""
+    word, of_text = tokens(texts.column("text").to_pylist())
+    before = words_before(word)
+    pairs, at, of_pair = np.unique(pair_key(before, word), return_index=True, return_inverse=True)
+    n = np.bincount(of_pair, texts.column("learn").to_numpy(zero_copy_only=False)[of_text], len(pairs)).astype(np.int64)
+    word, before = word[at], before[at]
+    spread, _ = _look_up(frequent.words, frequent.counts, word)
+    part = np.where(spread, pairs, word) % np.uint64(parts)
+    order = np.lexsort((before, word, part))
+    sender = texts.column("row")[0].as_py()
+    ends = np.searchsorted(part[order], np.arange(parts + 1))
+    for i in np.flatnonzero(np.diff(ends)).tolist():
+        mine = order[ends[i] : ends[i + 1]]
+        yield i, sender, _ASKED, [*_coded(word[mine], frequent), *_coded(before[mine], frequent), _small(n[mine])]
+    place = np.empty(len(pairs), np.int64)
+    place[order] = np.arange(len(pairs))
+    # steps between sorted places are small, and their higher bytes nearly always zero
+    steps = np.diff(np.sort(of_text * len(pairs) + place[of_pair]), prepend=0).astype("<u4").view(np.uint8).reshape(-1, 4)
+    held = pa.table({f"byte{i}": np.ascontiguousarray(steps[:, i]) for i in range(4)})
+    yield sender % parts, sender, _TEXTS, [pack_table(held), pack_table(pa.Table.from_batches([texts.select(["row", "doc_id"])]))]
+
+
+def _count_part(messages: list[tuple], frequent: Frequent, part: int, parts: int) -> Iterator[tuple]:
+    """Count all pairs whose words belong to one part; tell each slice the counts of its pairs, and others the contexts."""
+    asked = [(sender, packed) for sender, kind, packed in messages if kind == _ASKED]
+    yield from ((sender, part, kind, packed) for sender, kind, packed in messages if kind == _TEXTS)
+    if not asked:
+        return
+    word, before = (_decoded(*(b"".join(packed[i] for _, packed in asked) for i in at), frequent) for at in ((0, 1), (2, 3)))
+    sizes = [len(packed[0]) // 2 for _, packed in asked]
+    n = np.concatenate([_numbers(packed[4]) for _, packed in asked])
     pairs, first, of_pair = np.unique(pair_key(before, word), return_index=True, return_inverse=True)
-    words, of_word = np.unique(word, return_inverse=True)
-    spread_pair, known = _look_up(frequent.pairs, frequent.pair_counts, pairs)
-    pair_counts = np.where(spread_pair, known, np.bincount(of_pair, learn, len(pairs)).astype(np.int64))
-    spread_word, known = _look_up(frequent.words, frequent.word_counts, words)
-    word_counts = np.where(spread_word, known, np.bincount(of_word, learn, len(words)).astype(np.int64))
-
-    # what is spread over parts is counted once, elsewhere
-    own = ~spread_pair & (pair_counts > 0)
-    contexts, sums = _contexts(before[first[own]], pair_counts[own], word_counts[of_word[first[own]]])
-    totals = _counts_of_counts(pair_counts[own], word_counts[~spread_word])
-
-    in_pair, in_word = pair_counts[of_pair], word_counts[of_word]
-    seen, known = in_pair > 0, in_word > 0
-    log_word = np.log10(np.maximum(in_word, 1))
-    documents, at_document, of_document = np.unique(row, return_index=True, return_inverse=True)
+    pair_counts = np.bincount(of_pair, n, len(pairs)).astype(np.int64)
+    words, of_word = np.unique(word[first], return_inverse=True)
+    # a frequent word's pairs are spread over parts; it is counted once, elsewhere
+    spread, known = _look_up(frequent.words, frequent.counts, words)
+    word_counts = np.where(spread, known, np.bincount(of_word, pair_counts, len(words)).astype(np.int64))
+
+    end = 0
+    for size, (sender, _) in zip(sizes, asked, strict=True):
+        start, end = end, end + size
+        mine = of_pair[start:end]
+        yield sender, part, _COUNTED, [_small(pair_counts[mine]), _small(word_counts[of_word[mine]]), before[start:end][pair_counts[mine] == 0].tobytes()]
+
+    seen = pair_counts > 0
+    contexts, sums = _contexts(before[first[seen]], pair_counts[seen], word_counts[of_word[seen]])
+    to = contexts % np.uint64(parts)
+    order = np.argsort(to, kind="stable")
+    ends = np.searchsorted(to[order], np.arange(parts + 1))
+    for i in np.flatnonzero(np.diff(ends)).tolist():
+        mine = order[ends[i] : ends[i + 1]]
+        yield -1 - i, part, _CONTEXTS, [*_coded(contexts[mine], frequent), *map(_small, sums[mine].T)]
+    yield -1 - part, part, _PART_TOTALS, [_counts_of_counts(pair_counts[seen], word_counts[~spread]).tobytes()]
+
+
+def _sum_contexts(messages: list[tuple], frequent: Frequent) -> Iterator[tuple]:
+    """(kind, key, row, doc_id, numbers) of contexts, from the sums of all parts, and of each part's totals."""
+    found = [packed for _, kind, packed in messages if kind == _CONTEXTS]
+    if found:
+        keys, at = np.unique(_decoded(*(b"".join(packed[i] for packed in found) for i in range(2)), frequent), return_inverse=True)
+        columns = [np.concatenate([_numbers(packed[i]) for packed in found]) for i in range(2, RELIABLE + 3)]
+        nothing = np.zeros(len(keys), np.int64)
+        yield _CONTEXT, keys.view(np.int64), nothing, nothing, np.stack([np.bincount(at, c, len(keys)) for c in columns], 1)
+    for _, kind, packed in messages:
+        if kind == _PART_TOTALS:
+            yield _TOTALS, *[np.zeros(1, np.int64)] * 3, np.frombuffer(packed[0])[None]
+
+
+def _score_slice(messages: list[tuple], _: Frequent) -> Iterator[tuple]:
+    """(kind, key, row, doc_id, numbers) of a slice's texts, and of the words before pairs that training lacks."""
+    held, texts = next([unpack_table(p) for p in packed] for _, kind, packed in messages if kind == _TEXTS)
+    row, doc_id = texts.column("row").to_numpy(), texts.column("doc_id").combine_chunks()
+    # in the order in which the slice dealt its pairs to the parts
+    counted = [packed for _, kind, packed in sorted(messages, key=lambda m: m[0]) if kind == _COUNTED]
+    in_pair, in_word = (np.concatenate([_numbers(packed[i]) for packed in counted]) for i in range(2))
+    steps = np.stack([c.to_numpy() for c in held.columns], 1).view("<u4").ravel()
+    of_text, of_pair = np.divmod(np.cumsum(steps, dtype=np.int64), len(in_pair))
 
     def total(values: np.ndarray) -> np.ndarray:
-        return np.bincount(of_document, values, len(documents))
+        return np.bincount(of_text, values[of_pair], len(row))
 
+    seen, known = in_pair > 0, in_word > 0
     numbers = [
-        np.bincount(of_document, minlength=len(documents)), total(known), total(np.log10(in_word + SMOOTHING)),
-        # a word's own count is what the word after it is a share of
-        total(np.where(seen, np.log10(np.maximum(in_pair, 1)), log_word) - np.where(word == END, 0, log_word)),
+        np.bincount(of_text, minlength=len(row)), total(known), total(np.log10(in_word + SMOOTHING)),
+        # a word's own count is what the word after it is a share of; that of END is what first words are a share of
+        total(np.where(seen, np.log10(np.maximum(in_pair, 1)) - np.log10(np.maximum(in_word, 1)), 0)),
         *[total(np.minimum(in_pair, RELIABLE) == r) for r in range(1, RELIABLE + 1)],
         total(~seen & known), total(~seen & ~known),
     ]
-    unseen, at_unseen, n = np.unique(pair_key(before[~seen], row[~seen].view(np.uint64)), return_index=True, return_counts=True)
-    at_unseen = np.flatnonzero(~seen)[at_unseen]
-    nothing = np.zeros(len(contexts), np.int64)
-    return [
-        (_DOCUMENT, np.zeros(len(documents), np.int64), documents, doc_id.take(pa.array(at_document)), np.stack(numbers, 1)),
-        (_CONTEXT, contexts.view(np.int64), nothing, nothing, sums),
-        (_UNSEEN, before[at_unseen].view(np.int64), row[at_unseen], doc_id.take(pa.array(at_unseen)), n[:, None].astype(float)),
-        (_TOTALS, *[np.zeros(1, np.int64)] * 3, totals[None]),
-    ]
+    yield _DOCUMENT, np.zeros(len(row), np.int64), row, doc_id, np.stack(numbers, 1)
+
+    before, at = np.unique(np.frombuffer(b"".join(packed[2] for packed in counted), np.int64), return_inverse=True)
+    of_before = np.zeros(len(seen), np.int64)
+    of_before[~seen] = at
+    unseen = ~seen[of_pair]
+    found, n = np.unique(of_text[unseen] * len(before) + of_before[of_pair[unseen]], return_counts=True)
+    text, which = np.divmod(found, max(len(before), 1))
+    yield _UNSEEN, before[which], row[text], doc_id.take(pa.array(text)), n[:, None]
 
 
 def discounts(pairs_seen: np.ndarray) -> np.ndarray:
@@ -256,6 +298,10 @@ def discounts(pairs_seen: np.ndarray) -> np.ndarray:
     return np.array(kept)
 
 
+def _each(first: int, count: int) -> list[Column]:
+    return [F.col("numbers")[i].alias(f"n{i}") for i in range(first, first + count)]
+
+
 def _sums(first: int, count: int) -> list[Column]:
     return [F.sum(F.col("numbers")[i]).alias(f"n{i}") for i in range(first, first + count)]
 
@@ -273,37 +319,37 @@ def score_documents(documents: DataFrame, learn: Column, folder: str, bytes_a_pa
     rows = _with_rows(documents, learn)
     size = documents.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
     parts = max(1, math.ceil(size / bytes_a_part))
-    frequent = _find_frequent(rows, max(1000, parts // 8))
+    frequent = _find_frequent(rows, FREQUENT_SHARE)
     shared = spark.sparkContext.broadcast(frequent)
-    fields = "part int, tokens binary"
-    schema = arrow_schema(fields)
+    message = arrow_schema(_MESSAGE)
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sent(messages: Iterator[tuple]) -> pa.Table:
+        columns = zip(*messages, strict=True)
+        return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(columns, message, strict=True)], schema=message)
+
+    def received(group: pa.Table) -> list[tuple]:
+        return [*zip(*(group.column(c).to_pylist() for c in ("sender", "kind", "packed")), strict=True)]
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in itertools.chain.from_iterable(slices_of(b, TEXT_BYTES_A_STEP) for b in batches):
-            word, of_row = tokens(batch.column("text").to_pylist())
-            before = words_before(word)
-            pair = pair_key(before, word)
-            spread_pair, _ = _look_up(shared.value.pairs, shared.value.pair_counts, pair)
-            spread_word, _ = _look_up(shared.value.words, shared.value.word_counts, word)
-            part = np.where(spread_pair, pair_key(pair, of_row.view(np.uint64)), np.where(spread_word, pair, word)) % np.uint64(parts)
-            order = np.lexsort((before, word, part))
-            ends = np.searchsorted(part[order], np.arange(parts + 1))
-            for i in np.flatnonzero(np.diff(ends)).tolist():
-                at = order[ends[i] : ends[i + 1]]
-                packed = pack_table(_coded(word[at], before[at], of_row[at], batch))
-                yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([packed])], schema=schema)
+            yield from sent(_ask(batch, shared.value, parts)).to_batches()
+
+    def count(group: pa.Table) -> pa.Table:
+        return sent(_count_part(received(group), shared.value, group.column("to")[0].as_py(), parts))
 
     result = "kind int, key long, row long, doc_id long, numbers array<double>"
     result_schema = arrow_schema(result)
 
-    def score(rows: pa.Table) -> pa.Table:
+    def score(group: pa.Table) -> pa.Table:
         made = []
-        for kind, key, row, doc_id, numbers in _score_part(rows, shared.value):
+        of_slice = group.column("to")[0].as_py() >= 0
+        for kind, key, row, doc_id, numbers in (_score_slice if of_slice else _sum_contexts)(received(group), shared.value):
             lists = pa.ListArray.from_arrays(np.arange(0, numbers.size + 1, numbers.shape[1], dtype=np.int32), pa.array(numbers.astype(float).ravel()))
             made.append(pa.Table.from_arrays([pa.array(np.full(len(key), kind, np.int32)), pa.array(key), pa.array(row), doc_id if isinstance(doc_id, pa.Array) else pa.array(doc_id), lists.cast(result_schema.field("numbers").type)], schema=result_schema))
         return pa.concat_tables(made)
 
-    rows.mapInArrow(deal, fields).groupBy("part").applyInArrow(score, result).write.partitionBy("kind").option("compression", "zstd").parquet(folder)
+    counted = rows.mapInArrow(ask, _MESSAGE).groupBy("to").applyInArrow(count, _MESSAGE)
+    counted.groupBy("to").applyInArrow(score, result).write.partitionBy("kind").option("compression", "zstd").parquet(folder)
     return _assemble(spark, folder, frequent)
 
 
@@ -311,27 +357,23 @@ def _assemble(spark: SparkSession, folder: str, frequent: Frequent) -> DataFrame
     """Put the parts' sums together, with discounts and backoff weights from all of them."""
     counted = spark.read.schema("key long, row long, doc_id long, numbers array<double>, kind int").parquet(folder)
     trained = max(frequent.tokens, 1)
-    known = frequent.pair_counts > 0
-    _, of_second = _look_up(frequent.words, frequent.word_counts, frequent.second[known])
     found = counted.where(F.col("kind") == _TOTALS).agg(*_sums(0, RELIABLE + 3)).first()
-    totals = np.array([n or 0 for n in found]) + _counts_of_counts(frequent.pair_counts[known], frequent.word_counts)
+    totals = np.array([n or 0 for n in found]) + _counts_of_counts(np.zeros(0, np.int64), frequent.counts)
     kept, distinct = discounts(totals[: RELIABLE + 1]), totals[-1]
     # Turing's estimate of how often a word is new, kept off 0 and 1
     new = (totals[-2] + 1) / (trained + 2)
 
-    keys, sums = _contexts(frequent.first[known], frequent.pair_counts[known], of_second)
-    spread = spark.createDataFrame([(int(k), n.tolist()) for k, n in zip(keys.view(np.int64), sums, strict=True)], "key long, numbers array<double>")
-    contexts = counted.where(F.col("kind") == _CONTEXT).select("key", "numbers").unionByName(spread).groupBy("key").agg(*_sums(0, RELIABLE + 1))
+    contexts = counted.where(F.col("kind") == _CONTEXT).select("key", *_each(0, RELIABLE + 1))
     follows = sum((F.col(f"n{i}") for i in range(RELIABLE)), F.lit(0.0))
     keeps = sum((F.col(f"n{i}") * float(kept[i]) for i in range(RELIABLE)), F.lit(0.0))
     left_over = (1 - keeps / follows) / (1 - F.col(f"n{RELIABLE}") * ((1 - new) / trained))
     weights = contexts.select("key", (F.log10(left_over) + F.log10(follows)).alias("weight"))
 
-    backed_off = counted.where(F.col("kind") == _UNSEEN).join(weights, "key").groupBy("row", "doc_id").agg(F.sum(F.col("numbers")[0] * F.col("weight")).alias("n3"))
-    seen = counted.where(F.col("kind") == _DOCUMENT).groupBy("row", "doc_id").agg(*_sums(0, RELIABLE + 6))
-    total = seen.unionByName(backed_off, allowMissingColumns=True).groupBy("row", "doc_id").agg(*[F.sum(f"n{i}").alias(f"n{i}") for i in range(RELIABLE + 6)])
+    unseen = counted.where(F.col("kind") == _UNSEEN).select("key", "row", *_each(0, 1))
+    backed_off = unseen.join(weights, "key").groupBy("row").agg(F.sum(F.col("n0") * F.col("weight")).alias("backed_off"))
+    total = counted.where(F.col("kind") == _DOCUMENT).select("row", "doc_id", *_each(0, RELIABLE + 6)).join(backed_off, "row", "left")
     factors = [*np.log10(kept), math.log10((1 - new) / trained), math.log10(new)]
-    score = F.col("n3") - math.log10(max(frequent.texts, 1)) + sum((F.col(f"n{4 + i}") * float(f) for i, f in enumerate(factors)), F.lit(0.0))
+    score = F.col("n3") + F.coalesce("backed_off", F.lit(0.0)) + sum((F.col(f"n{4 + i}") * float(f) for i, f in enumerate(factors)), F.lit(0.0))
     return total.select(
         "doc_id", F.col("n0").cast("long").alias("n_tokens"), F.col("n1").cast("long").alias("n_known"), F.lit(frequent.tokens).cast("long").alias("train_tokens"),
         (F.col("n2") - F.col("n0") * math.log10(frequent.tokens + SMOOTHING * (distinct + 1))).alias("base_score"), score.alias("score"),

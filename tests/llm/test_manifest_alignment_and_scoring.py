@@ -161,6 +161,16 @@ def test_katz_scores_equal_plain_counts_and_sum_to_one(spark, bytes_a_part):
         assert math.isclose(row.base_score, sum(math.log10((single[w] + 0.1) / (single.total() + 0.1 * (len(single) + 1))) for w in held), rel_tol=1e-9)
 
 
+def test_katz_keeps_one_row_for_each_text_and_context_in_any_number_of_parts(spark):
+    texts = [" ".join(f"w{i * j % 97}" for j in range(60)) for i in range(1, 41)]
+    table, folder = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), work_dir(spark, "katz")
+    katz.score_documents(table, F.lit(True), folder, bytes_a_part=100)
+    written = {r.kind: r["count"] for r in spark.read.parquet(folder).groupBy("kind").count().collect()}
+    assert written[katz._DOCUMENT] == len(texts)
+    # words that something follows, and the start
+    assert written[katz._CONTEXT] == len({w for t in texts for w in t.split()}) + 1
+
+
 def test_katz_scores_without_rows_or_training(spark):
     table = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, None)], "doc_id long, text string")
     found = katz.score_documents(table, F.lit(None).cast("boolean"), work_dir(spark, "katz")).collect()
